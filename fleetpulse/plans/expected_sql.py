@@ -215,3 +215,11 @@ LIVE_NEW_VEHICLES = f"""WITH {_LIVE}, {_FIRSTS}
 SELECT routeId, vehicleType, count(*) AS vehicle_count FROM firsts
 WHERE vehicleId NOT IN (SELECT vehicleId FROM vehicle_history WHERE vehicleId IS NOT NULL)
 GROUP BY ALL"""
+WINDOW_BATCH_RELEASE = f"""WITH {_LIVE},
+released AS (
+  SELECT time_bucket(INTERVAL '30 seconds', arrival_ts) AS window_start,
+         time_bucket(INTERVAL '30 seconds', arrival_ts) + INTERVAL '30 seconds' AS window_end, *
+  FROM valid
+)
+SELECT * FROM released
+WHERE window_end <= (SELECT max(arrival_ts) FROM raw) - INTERVAL 1 MINUTE"""

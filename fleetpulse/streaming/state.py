@@ -1,0 +1,56 @@
+"""Keyed state for streams: each vehicle's first sighting, remembered forever.
+
+Spark's ``dropDuplicates`` keeps whichever row of a micro-batch reaches the
+state operator first, not the one that arrived first. The state function
+here takes, for a vehicle never seen before, its smallest ``seq`` across all
+Arrow chunks of the micro-batch, emits that record once and remembers the
+vehicle without a timeout. Only the best row so far is held in memory, so a
+vehicle with many rows in one micro-batch costs one pass over its chunks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fleetpulse.schema import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, VEHICLE_KEY
+
+FIRST_SEEN_STATE = "first_seq long"
+
+
+def emit_first_sighting(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit the smallest-``seq`` row of a vehicle the state has never seen; nothing otherwise."""
+    if state.exists:
+        for _ in chunks:
+            pass
+        return
+    best = None
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        candidate = chunk.loc[[chunk["seq"].idxmin()]]
+        if best is None or candidate["seq"].iloc[0] < best["seq"].iloc[0]:
+            best = candidate
+    if best is None:
+        return
+    state.update((int(best["seq"].iloc[0]),))
+    yield best[list(TELEMETRY_COLUMNS)]
+
+
+def first_sightings(valid: DataFrame, key: str = VEHICLE_KEY) -> DataFrame:
+    """Each vehicle's first valid record, emitted once, from a stream of valid telemetry.
+
+    State is one row per vehicle and never expires; configure the RocksDB
+    state store provider for large fleets. Works in append mode, and a
+    streaming aggregation may follow it in the same query.
+    """
+    return valid.select(*TELEMETRY_COLUMNS).groupBy(key).applyInPandasWithState(
+        emit_first_sighting,
+        outputStructType=TELEMETRY_SCHEMA,
+        stateStructType=FIRST_SEEN_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
