@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.schema import PAIR_KEYS, WINDOW_LENGTH
+from fleetpulse.session import materialize
 
 # Number of seq ranges one (route, type) pair is split into for running counts.
 RUNNING_BUCKETS = 256
@@ -87,12 +88,15 @@ def running_traffic(
 
     ``start`` optionally gives counts already reached (keys and
     ``vehicle_count``), for continuing a running count over a new batch.
+
+    The narrow input (keys and ``order_by``) is read three times (range
+    bounds, range sizes, numbering), so it is computed once into the shared
+    checkpoint folder first; this runs a job when the function is called.
     """
     keys = list(keys)
-    base = vehicles.select(*keys, order_by)
-    bounds = base.agg(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    base = materialize(vehicles.select(*keys, order_by))
+    bounds = base.agg(F.struct(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     width = F.greatest((hi - lo + F.lit(1)) / F.lit(buckets), F.lit(1.0))
     bucketed, surrogate = _with_null_safe_keys(
         base.withColumn("_bucket", F.floor((F.col(order_by) - lo) / width).cast("long")), keys

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import reports
 from fleetpulse.operators import counts, quality, telemetry, vehicles
+from fleetpulse.session import materialize
 from fleetpulse.sources import tables, topic
 
 
@@ -116,7 +117,7 @@ def reassigned_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route and type: does the sum of window counts equal the total?"""
-    firsts = first_sightings(spark, data_dir)
+    firsts = materialize(first_sightings(spark, data_dir).select("routeId", "vehicleType", "arrival_ts"))
     return counts.window_total_reconcile(counts.total_traffic(firsts), counts.window_traffic(firsts))
 
 
