@@ -71,7 +71,9 @@ def wire_round_trip_check(telemetry: DataFrame) -> DataFrame:
         changed = F.col(f"_orig_{c}").isNull() | ~original.eqNullSafe(F.col(c))
         changes.append(F.when(changed, F.lit(c)))
     listed = back.select("seq", F.array_compact(F.array(*changes)).alias("changed"))
-    return listed.where(F.size("changed") > 0)
+    # Emitted through a generator, not a filter, so the parse runs once (see valid_telemetry).
+    row = F.struct("seq", "changed")
+    return listed.select(F.inline(F.when(F.size("changed") > 0, F.array(row))))
 
 
 def approx_unique_vehicles(telemetry: DataFrame, rsd: float = 0.01) -> DataFrame:
