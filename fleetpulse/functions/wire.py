@@ -48,7 +48,7 @@ def field(variant: Column, name: str) -> Column:
 
 
 def text_value(node: Column) -> Column:
-    """A text field as the original job reads it.
+    """A text field of the telemetry record.
 
     A JSON string gives its exact text, a number or boolean its JSON text, a
     JSON null the text ``'null'`` and an object or array the empty string.

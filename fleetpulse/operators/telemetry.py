@@ -39,7 +39,7 @@ def valid_telemetry(parsed: DataFrame) -> DataFrame:
 
 
 def telemetry_parse_strict(raw: DataFrame, timestamp_rule: str = "text") -> DataFrame:
-    """Parse and stop the job at the first unusable message, as the original job does.
+    """Parse and stop the job at the first unusable message instead of setting it aside.
 
     The result has no ``error`` column. Any message with an error makes the
     query fail with ``raise_error`` naming its code and ``seq``; because the

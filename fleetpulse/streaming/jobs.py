@@ -3,8 +3,7 @@
 The traffic job reads the topic once, parses it, and stages each vehicle's
 first sighting (exactly once, from keyed state that never expires) to a
 Parquet folder. The counting queries read that staged folder as their own
-stream, so one deduplicated vehicle set feeds every count, as in the original
-dataflow:
+stream, so one deduplicated vehicle set feeds every count:
 
 * ``totals``: vehicles per (route, type), a streaming aggregation in update mode;
 * ``windows``: new vehicles per 30-second arrival window, with a watermark
