@@ -84,3 +84,49 @@ def approx_unique_vehicles(telemetry: DataFrame, rsd: float = 0.01) -> DataFrame
     """
     return telemetry.agg(F.approx_count_distinct("vehicleId", rsd).cast("double").alias("vehicles"))
 
+
+
+# Lag buckets (arrival time minus event time), upper bounds in seconds.
+LAG_BUCKETS = (("under_10s", 10), ("under_1m", 60), ("under_10m", 600), ("under_1h", 3600), ("under_6h", 21600))
+
+
+def event_time_lag(telemetry: DataFrame) -> DataFrame:
+    """How late event time runs behind arrival: messages per lag bucket.
+
+    The lag is ``arrival_ts - timestamp``. Buckets are ``ahead`` (event time
+    after arrival), ``under_10s`` ... ``under_6h`` and ``over_6h``; empty
+    buckets give no row. Read it to choose the watermark delay of event-time
+    windows: vehicles in buckets beyond the delay would be dropped as late.
+    """
+    lag = F.unix_micros("arrival_ts") - F.unix_micros("timestamp")
+    bucket = F.when(lag < 0, F.lit("ahead"))
+    for name, seconds in LAG_BUCKETS:
+        bucket = bucket.when(lag < F.lit(seconds * 1_000_000), F.lit(name))
+    bucket = bucket.otherwise(F.lit("over_6h"))
+    return telemetry.groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("messages"))
+
+
+# Characters that do not show: zero-width space, non-joiner, joiner and byte-order mark.
+_INVISIBLE = r"[\x{200B}\x{200C}\x{200D}\x{FEFF}]"
+# White space, including the no-break space.
+_SPACES = r"[\s\x{00A0}]+"
+
+
+def normalized_text(text):
+    """Text with invisible characters removed, white space collapsed and trimmed, and lower case."""
+    visible = F.regexp_replace(text, _INVISIBLE, "")
+    return F.lower(F.trim(F.regexp_replace(visible, _SPACES, " ")))
+
+
+def vehicle_type_spellings(vehicles: DataFrame) -> DataFrame:
+    """First-seen vehicles per vehicle-type spelling, grouped under a normalised form.
+
+    The counts compare types as exact text, so ``Bus``, ``bus `` and ``Bus``
+    with a zero-width space are separate keys. This lists, for each
+    normalised type (case folded, invisible characters removed, white space
+    collapsed), the raw spellings and how many vehicles were first seen with
+    each.
+    """
+    return vehicles.groupBy(
+        normalized_text(F.col("vehicleType")).alias("normalized_type"), "vehicleType"
+    ).agg(F.count(F.lit(1)).alias("vehicle_count"))

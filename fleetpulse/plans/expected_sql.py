@@ -223,3 +223,15 @@ released AS (
 )
 SELECT * FROM released
 WHERE window_end <= (SELECT max(arrival_ts) FROM raw) - INTERVAL 1 MINUTE"""
+EVENT_TIME_LAG = f"""WITH {_LIVE},
+lags AS (SELECT epoch_us(arrival_ts) - epoch_us("timestamp") AS lag FROM valid)
+SELECT CASE WHEN lag < 0 THEN 'ahead' WHEN lag < 10000000 THEN 'under_10s' WHEN lag < 60000000 THEN 'under_1m'
+            WHEN lag < 600000000 THEN 'under_10m' WHEN lag < 3600000000 THEN 'under_1h'
+            WHEN lag < 21600000000 THEN 'under_6h' ELSE 'over_6h' END AS lag_bucket,
+       count(*) AS messages
+FROM lags GROUP BY ALL"""
+VEHICLE_TYPE_SPELLINGS = f"""WITH {_LIVE}, {_FIRSTS}
+SELECT lower(trim(regexp_replace(regexp_replace(vehicleType, '[\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{FEFF}}]', '', 'g'),
+                                 '[\\s\\x{{00A0}}]+', ' ', 'g'))) AS normalized_type,
+       vehicleType, count(*) AS vehicle_count
+FROM firsts GROUP BY ALL"""

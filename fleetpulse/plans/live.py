@@ -139,3 +139,13 @@ def parse_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct vehicles with a valid message."""
     return quality.approx_unique_vehicles(valid_messages(spark, data_dir))
+
+
+def event_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid messages per bucket of arrival time minus event time."""
+    return quality.event_time_lag(valid_messages(spark, data_dir))
+
+
+def vehicle_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen vehicles per raw vehicle-type spelling, under its normalised form."""
+    return quality.vehicle_type_spellings(first_sightings(spark, data_dir))

@@ -37,3 +37,28 @@ def test_running_traffic_spreads_a_pair_over_seq_ranges(spark, data_root):
     df = live.running_traffic(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "_bucket" in plan
+
+
+BATCH_QUERIES = [
+    "telemetry_parse",
+    "unique_vehicles",
+    "first_seen_flag",
+    "first_record_carry",
+    "total_traffic",
+    "window_traffic",
+    "reassigned_vehicles",
+    "redelivered_messages",
+    "parse_error_quarantine",
+    "parse_error_counts",
+    "window_batch_parse",
+]
+
+
+def test_batch_queries_stay_in_the_jvm_and_never_funnel_into_one_partition(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    for name in BATCH_QUERIES:
+        df = getattr(live, name)(spark, data_dir)
+        df.write.format("noop").mode("overwrite").save()
+        plan = plan_text(df)
+        assert "EvalPython" not in plan and "InPandas" not in plan, name
+        assert "SinglePartition" not in plan, name

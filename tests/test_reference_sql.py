@@ -27,6 +27,8 @@ CASES = {
     "redelivered_messages": (live.redelivered_messages, expected_sql.REDELIVERED_MESSAGES),
     "parse_error_quarantine": (live.parse_error_quarantine, expected_sql.PARSE_ERROR_QUARANTINE),
     "parse_error_counts": (live.parse_error_counts, expected_sql.PARSE_ERROR_COUNTS),
+    "event_time_lag": (live.event_time_lag, expected_sql.EVENT_TIME_LAG),
+    "vehicle_type_spellings": (live.vehicle_type_spellings, expected_sql.VEHICLE_TYPE_SPELLINGS),
     "history_unique_vehicles": (history.history_unique_vehicles, expected_sql.HISTORY_UNIQUE_VEHICLES),
     "history_total_traffic": (history.history_total_traffic, expected_sql.HISTORY_TOTAL_TRAFFIC),
     "history_running_traffic": (history.history_running_traffic, expected_sql.HISTORY_RUNNING_TRAFFIC),

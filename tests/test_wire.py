@@ -37,7 +37,7 @@ def test_valid_message_reads_local_time_as_india_standard_time(spark):
         ({"routeId": {"a": 1}}, "routeId", ""),
         ({"routeId": [1]}, "routeId", ""),
         ({"routeId": True}, "routeId", "true"),
-        ({"vehicleType": " Bus​"}, "vehicleType", " Bus​"),
+        ({"vehicleType": " Bus\u200b"}, "vehicleType", " Bus\u200b"),
         ({"speed": "80"}, "speed", 80.0),
         ({"speed": True}, "speed", 1.0),
         ({"speed": False}, "speed", 0.0),
@@ -110,7 +110,7 @@ def test_event_time_reads_millis_and_text_and_keeps_every_row(spark):
 
 
 def test_encode_then_parse_round_trips_in_another_session_zone(spark):
-    raw = raw_frame(spark, [(payload(vehicleId="x\"y\\zé"), 1, 0), (payload(speed=12.5), 2, 1)])
+    raw = raw_frame(spark, [(payload(vehicleId="x\"y\\z\u00e9"), 1, 0), (payload(speed=12.5), 2, 1)])
     typed = valid_telemetry(telemetry_parse(raw))
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
