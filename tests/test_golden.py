@@ -42,10 +42,10 @@ def test_windows_are_half_open_and_count_new_vehicles_only(spark):
     windows = counts.window_traffic(firsts).select(
         F.unix_timestamp("window_start").alias("s"), "routeId", "vehicleType", "vehicle_count", "window_end"
     )
-    base = int(datetime(2024, 2, 1).timestamp()) - int((datetime(2024, 2, 1) - datetime(1970, 1, 1)).total_seconds()) * 0
-    got = sorted((r.s - 1706745600, r.routeId, r.vehicleType, r.vehicle_count) for r in windows.collect())
+    start = int((datetime(2024, 2, 1) - datetime(1970, 1, 1)).total_seconds())
+    got = sorted((r.s - start, r.routeId, r.vehicleType, r.vehicle_count) for r in windows.collect())
     assert got == [(0, "Route-37", "Bus", 2), (0, "Route-82", "Taxi", 1), (30, "Route-37", "Bus", 1), (90, "Route-43", "Large Truck", 1)]
-    assert base
+    assert all((r.window_end - r.window_start).total_seconds() == 30 for r in windows.collect())
 
 
 def test_report_lines(spark):
