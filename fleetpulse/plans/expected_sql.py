@@ -235,3 +235,9 @@ SELECT lower(trim(regexp_replace(regexp_replace(vehicleType, '[\\x{{200B}}\\x{{2
                                  '[\\s\\x{{00A0}}]+', ' ', 'g'))) AS normalized_type,
        vehicleType, count(*) AS vehicle_count
 FROM firsts GROUP BY ALL"""
+TELEMETRY_ENCODE = f"""WITH {_HISTORY}
+SELECT to_json({{'vehicleId': vehicleId, 'vehicleType': vehicleType, 'routeId': routeId,
+                'latitude': latitude, 'longitude': longitude,
+                'timestamp': strftime("timestamp" + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S'),
+                'speed': speed, 'fuelLevel': fuelLevel}})::VARCHAR AS value, seq, arrival_ts
+FROM history"""

@@ -40,12 +40,16 @@ def test_totals_and_running_counts(spark):
 def test_windows_are_half_open_and_count_new_vehicles_only(spark):
     firsts = vehicles.unique_vehicles(valid(spark))
     windows = counts.window_traffic(firsts).select(
-        F.unix_timestamp("window_start").alias("s"), "routeId", "vehicleType", "vehicle_count", "window_end"
+        F.unix_timestamp("window_start").alias("s"),
+        F.unix_timestamp("window_end").alias("e"),
+        "routeId",
+        "vehicleType",
+        "vehicle_count",
     )
     start = int((datetime(2024, 2, 1) - datetime(1970, 1, 1)).total_seconds())
     got = sorted((r.s - start, r.routeId, r.vehicleType, r.vehicle_count) for r in windows.collect())
     assert got == [(0, "Route-37", "Bus", 2), (0, "Route-82", "Taxi", 1), (30, "Route-37", "Bus", 1), (90, "Route-43", "Large Truck", 1)]
-    assert all((r.window_end - r.window_start).total_seconds() == 30 for r in windows.collect())
+    assert all(r.e - r.s == 30 for r in windows.collect())
 
 
 def test_report_lines(spark):

@@ -33,6 +33,9 @@ CASES = {
     "history_total_traffic": (history.history_total_traffic, expected_sql.HISTORY_TOTAL_TRAFFIC),
     "history_running_traffic": (history.history_running_traffic, expected_sql.HISTORY_RUNNING_TRAFFIC),
     "history_window_traffic": (history.history_window_traffic, expected_sql.HISTORY_WINDOW_TRAFFIC),
+    "telemetry_encode": (history.telemetry_encode, expected_sql.TELEMETRY_ENCODE),
+    "telemetry_publish": (jobs.telemetry_publish, expected_sql.TELEMETRY_ENCODE),
+    "telemetry_publish_job": (jobs.telemetry_publish_job, expected_sql.TELEMETRY_ENCODE),
     "ms_telemetry_parse": (second_topic.ms_telemetry_parse, expected_sql.MS_TELEMETRY_PARSE),
     "ms_unique_vehicles": (second_topic.ms_unique_vehicles, expected_sql.MS_UNIQUE_VEHICLES),
     "ms_total_traffic": (second_topic.ms_total_traffic, expected_sql.MS_TOTAL_TRAFFIC),
