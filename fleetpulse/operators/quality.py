@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import wire
+from fleetpulse.operators.vehicles import hot_splits, join_per_vehicle
+from fleetpulse.session import materialize
 from fleetpulse.schema import FIELDS
 
 
@@ -33,22 +35,23 @@ def redelivered_messages(raw: DataFrame) -> DataFrame:
 
     Payloads are compared by their length and SHA-256 digest, so the
     exchanges carry 40 bytes per message instead of the payload text (which
-    can be several KB). Groups are first aggregated with map-side partial
-    aggregation (min seq, count), so a payload repeated very often still
-    moves one row per map task; only groups with repeats are joined back.
+    can be several KB). Groups are aggregated with map-side partial
+    aggregation (min seq, count); only repeated payloads are kept, computed
+    once, and joined back, with a payload repeated very often split over
+    several tasks.
     """
+    keys = ["_digest", "_bytes"]
     keyed = raw.where(F.col("value").isNotNull()).select(
         "seq", F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"), F.octet_length("value").alias("_bytes")
     )
-    groups = (
-        keyed.groupBy("_digest", "_bytes")
-        .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .drop("_copies")
-    )
-    return keyed.join(groups, ["_digest", "_bytes"], "inner").where(F.col("seq") > F.col("first_seq")).select(
-        "seq", "first_seq"
+    repeated = materialize(
+        keyed.groupBy(*keys)
+        .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
     )
+    splits = hot_splits(repeated, keys)
+    joined = join_per_vehicle(keyed, repeated.select(*keys, "first_seq"), splits, keys, "seq")
+    return joined.where(F.col("seq") > F.col("first_seq")).select("seq", "first_seq")
 
 
 def wire_round_trip_check(telemetry: DataFrame) -> DataFrame:

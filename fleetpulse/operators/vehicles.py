@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.schema import FIELDS, PAIR_KEYS, VEHICLE_KEY
+from fleetpulse.session import materialize
 
 
 def _order(order_by: str | Sequence[str]) -> list[str]:
@@ -52,23 +53,88 @@ def first_seen_flag(telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str
     return flagged.select(*telemetry.columns, F.coalesce(F.col("is_first"), F.lit(False)).alias("is_first"))
 
 
-def first_record_carry(telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str = "seq") -> DataFrame:
-    """For every row, its vehicle's first record with the row's own ``seq`` and ``arrival_ts``.
+# A vehicle holding more than this share of the rows is split over several
+# join tasks. At most 1 / HOT_SHARE vehicles can exceed it, which bounds the
+# broadcast list of hot vehicles (100,000 ids) whatever the data size, and
+# each split holds at most this share of the rows.
+HOT_SHARE = 1e-5
+
+
+def per_vehicle_summary(telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str = "seq") -> DataFrame:
+    """One row per vehicle: ``_rows`` (its number of rows) and ``_first`` (its first record as a struct).
 
-    N rows in, N rows out. The first records (one per vehicle) are joined back
-    on the vehicle. Adaptive execution splits a hot vehicle's partition of the
-    large side over several tasks and copies the matching one-row partition
-    of the small side to each (skew-join handling), and broadcasts the small
-    side when its measured size allows.
+    ``min`` over a struct led by ``order_by`` picks the first record; with
+    partial aggregation a vehicle sending a third of all rows still moves one
+    row per map task. The result is computed once into the shared checkpoint
+    folder because callers read it several times.
     """
-    firsts = unique_vehicles(telemetry, key, order_by).select(
-        *[F.col(c).alias(f"_first_{c}") for c in FIELDS]
-    )
-    carried = telemetry.select(*[c for c in telemetry.columns if c not in FIELDS or c == key]).join(
-        firsts, F.col(key) == F.col(f"_first_{key}"), "inner"
+    fields = [c for c in FIELDS if c != key]
+    summary = telemetry.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(F.struct(F.col(order_by).alias("_order"), *[F.col(c) for c in fields])).alias("_first"),
     )
+    return materialize(summary)
+
+
+def hot_splits(
+    counts: DataFrame, key: str | Sequence[str] = VEHICLE_KEY, hot_share: float = HOT_SHARE
+) -> DataFrame:
+    """Keys with more than ``hot_share`` of all rows and the number of splits each needs.
+
+    ``counts`` has the key column(s) and ``_rows``. Each split gets at most
+    ``hot_share`` of the rows counted. At most ``1 / hot_share`` keys
+    qualify, so the result is safe to broadcast.
+    """
+    keys = _order(key)
+    total = counts.agg(F.sum("_rows")).scalar()
+    fair = F.greatest(total * F.lit(hot_share), F.lit(1.0))
+    splits = F.ceil(F.col("_rows") / fair).cast("int")
+    return counts.select(*keys, splits.alias("_splits")).where(F.col("_splits") > 1)
+
+
+def join_per_vehicle(
+    rows: DataFrame,
+    per_vehicle: DataFrame,
+    splits: DataFrame,
+    key: str | Sequence[str] = VEHICLE_KEY,
+    order_by: str = "seq",
+) -> DataFrame:
+    """Inner join of ``rows`` (many per vehicle) with ``per_vehicle`` (one row per vehicle).
+
+    Rows of a hot vehicle (listed in ``splits``, which is broadcast) are
+    spread over ``_splits`` salt values by a hash of ``order_by``, and that
+    vehicle's row on the other side is copied once per salt value, so no task
+    joins more than its share of a hot vehicle. Other vehicles join as usual.
+    """
+    keys = _order(key)
+    listed = F.broadcast(splits)
+    salted_rows = rows.join(listed, keys, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(order_by), F.coalesce(F.col("_splits"), F.lit(1))).cast("int")
+    ).drop("_splits")
+    copies = per_vehicle.join(listed, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1))
+    ).drop("_splits")
+    return salted_rows.join(copies, [*keys, "_salt"], "inner").drop("_salt")
+
+
+def first_record_carry(
+    telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str = "seq", hot_share: float = HOT_SHARE
+) -> DataFrame:
+    """For every row, its vehicle's first record with the row's own ``seq`` and ``arrival_ts``.
+
+    N rows in, N rows out. First records and per-vehicle row counts come from
+    one aggregation (:func:`per_vehicle_summary`); rows are then joined back
+    on the vehicle with hot vehicles split over several tasks
+    (:func:`join_per_vehicle`). The input is read twice in all.
+    """
+    fields = [c for c in FIELDS if c != key]
+    summary = per_vehicle_summary(telemetry, key, order_by)
+    firsts = summary.select(key, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in fields])
     others = [c for c in telemetry.columns if c not in FIELDS]
-    return carried.select(*[F.col(f"_first_{c}").alias(c) for c in FIELDS], *others)
+    carried = join_per_vehicle(telemetry.select(key, *others), firsts, hot_splits(summary, key, hot_share), key, order_by)
+    return carried.select(
+        *[F.col(key) if c == key else F.col(f"_first_{c}").alias(c) for c in FIELDS], *others
+    )
 
 
 def reassigned_vehicles(

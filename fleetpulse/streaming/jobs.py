@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions import reports
-from fleetpulse.operators import counts, quality, register, telemetry
+from fleetpulse.operators import counts, quality, register, telemetry, vehicles
 from fleetpulse.schema import FIELDS, PAIR_KEYS, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, WINDOW_LENGTH
 from fleetpulse.sources import topic
 from fleetpulse.streaming.state import first_sightings
@@ -283,12 +283,15 @@ def start_flags(raw: DataFrame, out_dir: str, trigger: dict | None = None) -> St
         )
         flagged.write.mode("overwrite").parquet(f"{out_dir}/flags/batch={batch_id}")
         known = register.read_register(session, out_dir, before=batch + 1).select(
-            *[F.col(c).alias(f"_first_{c}") for c in FIELDS]
+            *[F.col(c).alias(c if c == "vehicleId" else f"_first_{c}") for c in FIELDS]
         )
-        carried = rows.select("vehicleId", "seq", "arrival_ts").join(
-            known, F.col("vehicleId") == F.col("_first_vehicleId"), "inner"
+        counts = rows.groupBy("vehicleId").agg(F.count(F.lit(1)).alias("_rows"))
+        carried = vehicles.join_per_vehicle(
+            rows.select("vehicleId", "seq", "arrival_ts"), known, vehicles.hot_splits(counts)
         )
-        carried.select(*[F.col(f"_first_{c}").alias(c) for c in FIELDS], "seq", "arrival_ts").write.mode(
+        carried.select(
+            *[F.col(c) if c == "vehicleId" else F.col(f"_first_{c}").alias(c) for c in FIELDS], "seq", "arrival_ts"
+        ).write.mode(
             "overwrite"
         ).parquet(f"{out_dir}/carry/batch={batch_id}")
         rows.unpersist()

@@ -61,4 +61,15 @@ def test_batch_queries_stay_in_the_jvm_and_never_funnel_into_one_partition(spark
         df.write.format("noop").mode("overwrite").save()
         plan = plan_text(df)
         assert "EvalPython" not in plan and "InPandas" not in plan, name
-        assert "SinglePartition" not in plan, name
+        assert only_partial_aggregates_funnel(plan), name
+
+
+def only_partial_aggregates_funnel(plan: str) -> bool:
+    """Every single-partition exchange carries partial aggregates (one row per map task), not data rows."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = lines[i + 1] if i + 1 < len(lines) else ""
+            if "HashAggregate" not in below or "partial_" not in below:
+                return False
+    return True

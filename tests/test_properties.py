@@ -63,3 +63,19 @@ def test_running_traffic_continues_from_start_counts(spark):
     start = spark.createDataFrame([("Route-37", "Bus", 5)], "routeId string, vehicleType string, vehicle_count long")
     running = {r.seq: r.vehicle_count for r in counts.running_traffic(df, start=start).collect()}
     assert running == {10: 6, 11: 7}
+
+
+def test_carry_splits_a_hot_vehicle_and_matches_brute_force(spark):
+    # One vehicle sends most rows; a large hot share makes it the only hot one.
+    rows = [("H", "Route-37", "Bus", seq, seq) for seq in range(200)]
+    rows += [(f"v{i}", "Route-43", "Taxi", 1000 + i, 1000 + i) for i in range(20)]
+    rows += [("H", "Route-82", "Taxi", 5000, 5000), ("v1", "Route-37", "Bus", 5001, 5001)]
+    df = telemetry_frame(spark, rows)
+    summary = vehicles.per_vehicle_summary(df)
+    splits = {r.vehicleId: r._splits for r in vehicles.hot_splits(summary, hot_share=0.05).collect()}
+    assert set(splits) == {"H"} and splits["H"] > 1
+    carried = vehicles.first_record_carry(df, hot_share=0.05).collect()
+    assert len(carried) == len(rows)
+    first_route = {"H": "Route-37", **{f"v{i}": "Route-43" for i in range(20)}}
+    assert all(r.routeId == first_route[r.vehicleId] for r in carried)
+    assert sorted(r.seq for r in carried) == sorted(r[3] for r in rows)
