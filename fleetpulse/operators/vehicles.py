@@ -58,6 +58,8 @@ def first_seen_flag(telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str
 # broadcast list of hot vehicles (100,000 ids) whatever the data size, and
 # each split holds at most this share of the rows.
 HOT_SHARE = 1e-5
+# A split is never made smaller than this many rows: below it a key fits one task.
+MIN_SPLIT_ROWS = 100_000
 
 
 def per_vehicle_summary(telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str = "seq") -> DataFrame:
@@ -77,17 +79,20 @@ def per_vehicle_summary(telemetry: DataFrame, key: str = VEHICLE_KEY, order_by:
 
 
 def hot_splits(
-    counts: DataFrame, key: str | Sequence[str] = VEHICLE_KEY, hot_share: float = HOT_SHARE
+    counts: DataFrame,
+    key: str | Sequence[str] = VEHICLE_KEY,
+    hot_share: float = HOT_SHARE,
+    min_split_rows: int = MIN_SPLIT_ROWS,
 ) -> DataFrame:
-    """Keys with more than ``hot_share`` of all rows and the number of splits each needs.
+    """Keys with more rows than one split holds, and the number of splits each needs.
 
-    ``counts`` has the key column(s) and ``_rows``. Each split gets at most
-    ``hot_share`` of the rows counted. At most ``1 / hot_share`` keys
-    qualify, so the result is safe to broadcast.
+    ``counts`` has the key column(s) and ``_rows``. A split holds
+    ``max(hot_share x all rows, min_split_rows)`` rows, so at most
+    ``1 / hot_share`` keys qualify and the result is safe to broadcast.
     """
     keys = _order(key)
     total = counts.agg(F.sum("_rows")).scalar()
-    fair = F.greatest(total * F.lit(hot_share), F.lit(1.0))
+    fair = F.greatest(total * F.lit(hot_share), F.lit(float(max(min_split_rows, 1))))
     splits = F.ceil(F.col("_rows") / fair).cast("int")
     return counts.select(*keys, splits.alias("_splits")).where(F.col("_splits") > 1)
 
@@ -118,7 +123,11 @@ def join_per_vehicle(
 
 
 def first_record_carry(
-    telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str = "seq", hot_share: float = HOT_SHARE
+    telemetry: DataFrame,
+    key: str = VEHICLE_KEY,
+    order_by: str = "seq",
+    hot_share: float = HOT_SHARE,
+    min_split_rows: int = MIN_SPLIT_ROWS,
 ) -> DataFrame:
     """For every row, its vehicle's first record with the row's own ``seq`` and ``arrival_ts``.
 
@@ -131,7 +140,8 @@ def first_record_carry(
     summary = per_vehicle_summary(telemetry, key, order_by)
     firsts = summary.select(key, *[F.col(f"_first.{c}").alias(f"_first_{c}") for c in fields])
     others = [c for c in telemetry.columns if c not in FIELDS]
-    carried = join_per_vehicle(telemetry.select(key, *others), firsts, hot_splits(summary, key, hot_share), key, order_by)
+    splits = hot_splits(summary, key, hot_share, min_split_rows)
+    carried = join_per_vehicle(telemetry.select(key, *others), firsts, splits, key, order_by)
     return carried.select(
         *[F.col(key) if c == key else F.col(f"_first_{c}").alias(c) for c in FIELDS], *others
     )

@@ -72,9 +72,9 @@ def test_carry_splits_a_hot_vehicle_and_matches_brute_force(spark):
     rows += [("H", "Route-82", "Taxi", 5000, 5000), ("v1", "Route-37", "Bus", 5001, 5001)]
     df = telemetry_frame(spark, rows)
     summary = vehicles.per_vehicle_summary(df)
-    splits = {r.vehicleId: r._splits for r in vehicles.hot_splits(summary, hot_share=0.05).collect()}
+    splits = {r.vehicleId: r._splits for r in vehicles.hot_splits(summary, hot_share=0.05, min_split_rows=1).collect()}
     assert set(splits) == {"H"} and splits["H"] > 1
-    carried = vehicles.first_record_carry(df, hot_share=0.05).collect()
+    carried = vehicles.first_record_carry(df, hot_share=0.05, min_split_rows=1).collect()
     assert len(carried) == len(rows)
     first_route = {"H": "Route-37", **{f"v{i}": "Route-43" for i in range(20)}}
     assert all(r.routeId == first_route[r.vehicleId] for r in carried)
