@@ -241,3 +241,20 @@ SELECT to_json({{'vehicleId': vehicleId, 'vehicleType': vehicleType, 'routeId':
                 'timestamp': strftime("timestamp" + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S'),
                 'speed': speed, 'fuelLevel': fuelLevel}})::VARCHAR AS value, seq, arrival_ts
 FROM history"""
+WIRE_ROUND_TRIP_CHECK = f"""WITH {_HISTORY},
+changes AS (
+  SELECT seq,
+         CASE WHEN "timestamp" IS NULL
+              THEN ['vehicleId', 'vehicleType', 'routeId', 'latitude', 'longitude', 'timestamp', 'speed', 'fuelLevel']
+              ELSE list_filter([CASE WHEN vehicleId IS NULL THEN 'vehicleId' END,
+                                CASE WHEN vehicleType IS NULL THEN 'vehicleType' END,
+                                CASE WHEN routeId IS NULL THEN 'routeId' END,
+                                CASE WHEN latitude IS NULL THEN 'latitude' END,
+                                CASE WHEN longitude IS NULL THEN 'longitude' END,
+                                NULL,
+                                CASE WHEN speed IS NULL THEN 'speed' END,
+                                CASE WHEN fuelLevel IS NULL THEN 'fuelLevel' END], lambda x: x IS NOT NULL)
+         END AS changed
+  FROM history
+)
+SELECT seq, changed FROM changes WHERE len(changed) > 0"""

@@ -34,6 +34,7 @@ CASES = {
     "history_running_traffic": (history.history_running_traffic, expected_sql.HISTORY_RUNNING_TRAFFIC),
     "history_window_traffic": (history.history_window_traffic, expected_sql.HISTORY_WINDOW_TRAFFIC),
     "telemetry_encode": (history.telemetry_encode, expected_sql.TELEMETRY_ENCODE),
+    "wire_round_trip_check": (history.wire_round_trip_check, expected_sql.WIRE_ROUND_TRIP_CHECK),
     "telemetry_publish": (jobs.telemetry_publish, expected_sql.TELEMETRY_ENCODE),
     "telemetry_publish_job": (jobs.telemetry_publish_job, expected_sql.TELEMETRY_ENCODE),
     "ms_telemetry_parse": (second_topic.ms_telemetry_parse, expected_sql.MS_TELEMETRY_PARSE),
