@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The two report formats of the traffic job. The window line has two spaces
@@ -19,3 +19,13 @@ def total_line(route: Column, vehicle_type: Column, count: Column) -> Column:
 def window_line(route: Column, vehicle_type: Column, count: Column) -> Column:
     """The report line of one window count."""
     return F.format_string(WINDOW_LINE, route, vehicle_type, count)
+
+
+def total_traffic_report(running: DataFrame) -> DataFrame:
+    """``running`` (seq, routeId, vehicleType, vehicle_count) with its report ``line`` added."""
+    return running.withColumn("line", total_line(F.col("routeId"), F.col("vehicleType"), F.col("vehicle_count")))
+
+
+def window_traffic_report(windows: DataFrame) -> DataFrame:
+    """``windows`` (window_start, routeId, vehicleType, vehicle_count, ...) with its report ``line`` added."""
+    return windows.withColumn("line", window_line(F.col("routeId"), F.col("vehicleType"), F.col("vehicle_count")))

@@ -61,20 +61,29 @@ def number_value(node: Column) -> Column:
     return F.coalesce(F.try_variant_get(node, "$", "double"), F.lit(0.0))
 
 
-def wire_text_timestamp(text: Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` India Standard Time text to an instant; NULL unless exact."""
+def _zone_pattern(zone: str) -> str:
+    """Pattern letters for a zone written after the local time: an offset or a region id."""
+    return "XXX" if zone[:1] in "+-Z" else "VV"
+
+
+def wire_text_timestamp(text: Column, zone: str = WIRE_UTC_OFFSET) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` local time in ``zone`` to an instant; NULL unless exact.
+
+    ``zone`` is an offset such as ``+05:30`` (India Standard Time, the
+    default) or a region id such as ``Asia/Kolkata``.
+    """
     return F.when(
         text.rlike(_WIRE_TIME_SHAPE),
         F.try_to_timestamp(
-            F.concat(text, F.lit(" " + WIRE_UTC_OFFSET)),
-            F.lit(WIRE_TIME_FORMAT + " XXX"),
+            F.concat(text, F.lit(" " + zone)),
+            F.lit(WIRE_TIME_FORMAT + " " + _zone_pattern(zone)),
         ),
     )
 
 
-def text_timestamp_value(node: Column) -> Column:
+def text_timestamp_value(node: Column, zone: str = WIRE_UTC_OFFSET) -> Column:
     """A timestamp field that must be wire-format text."""
-    return _text_timestamp_from(node, F.schema_of_variant(node))
+    return _text_timestamp_from(node, F.schema_of_variant(node), zone)
 
 
 def epoch_millis_value(node: Column) -> Column:
@@ -82,14 +91,20 @@ def epoch_millis_value(node: Column) -> Column:
     return _epoch_millis_from(node, F.schema_of_variant(node))
 
 
-def parse_payloads(raw: DataFrame, timestamp_rule: str = "text", keep: tuple[str, ...] = ("seq", "arrival_ts")) -> DataFrame:
+def parse_payloads(
+    raw: DataFrame,
+    timestamp_rule: str = "text",
+    keep: tuple[str, ...] = ("seq", "arrival_ts"),
+    zone: str = WIRE_UTC_OFFSET,
+) -> DataFrame:
     """The eight typed fields and an ``error`` column for the ``value`` column of ``raw``.
 
     ``timestamp_rule`` is ``"text"`` for the wire format of the main topic
     (India Standard Time text) or ``"epoch_millis"`` for the feed of newer
     devices (a JSON integer). Errors are tested in the order ``bad_json``,
     ``missing_field``, ``bad_timestamp``; a row with an error has all eight
-    fields NULL. Columns named in ``keep`` pass through.
+    fields NULL. Columns named in ``keep`` pass through. ``zone`` is the time
+    zone of text time stamps.
 
     The work is staged in successive projections: the payload is parsed once,
     each field is looked up once, and its JSON type is read once. Catalyst
@@ -97,7 +112,8 @@ def parse_payloads(raw: DataFrame, timestamp_rule: str = "text", keep: tuple[str
     times, so every row is parsed a single time.
     """
     if timestamp_rule == "text":
-        read_time = _text_timestamp_from
+        def read_time(node: Column, kind: Column) -> Column:
+            return _text_timestamp_from(node, kind, zone)
     elif timestamp_rule == "epoch_millis":
         read_time = _epoch_millis_from
     else:
@@ -145,8 +161,8 @@ def _text_from(node: Column, kind: Column) -> Column:
     )
 
 
-def _text_timestamp_from(node: Column, kind: Column) -> Column:
-    return F.when(kind == "STRING", wire_text_timestamp(F.try_variant_get(node, "$", "string")))
+def _text_timestamp_from(node: Column, kind: Column, zone: str = WIRE_UTC_OFFSET) -> Column:
+    return F.when(kind == "STRING", wire_text_timestamp(F.try_variant_get(node, "$", "string"), zone))
 
 
 def _epoch_millis_from(node: Column, kind: Column) -> Column:
@@ -157,7 +173,7 @@ def _epoch_millis_from(node: Column, kind: Column) -> Column:
     )
 
 
-def event_time(value: Column) -> Column:
+def event_time(value: Column, zone: str = WIRE_UTC_OFFSET) -> Column:
     """Event time of a payload whose ``timestamp`` is epoch milliseconds or wire text.
 
     NULL for a payload that is not a JSON object without repeated keys, or
@@ -167,22 +183,23 @@ def event_time(value: Column) -> Column:
     node = field(variant, "timestamp")
     return F.when(
         is_json_object(value, variant),
-        F.coalesce(epoch_millis_value(node), text_timestamp_value(node)),
+        F.coalesce(epoch_millis_value(node), text_timestamp_value(node, zone)),
     )
 
 
-def encode_payload(*fields: Column) -> Column:
+def encode_payload(*fields: Column, zone: str = WIRE_UTC_OFFSET) -> Column:
     """JSON payload text for the eight telemetry fields, in wire order.
 
-    Time is written as ``yyyy-MM-dd HH:mm:ss`` India Standard Time with any
-    fraction of a second dropped, and null fields as JSON null.
+    Time is written as ``yyyy-MM-dd HH:mm:ss`` local time in ``zone`` (India
+    Standard Time by default) with any fraction of a second dropped, and null
+    fields as JSON null.
     """
     record = F.struct(*fields) if fields else F.struct(*[F.col(name) for name in FIELDS])
     return F.to_json(
         record,
         {
             "timestampFormat": WIRE_TIME_FORMAT,
-            "timeZone": WIRE_UTC_OFFSET,
+            "timeZone": zone,
             "ignoreNullFields": "false",
         },
     )

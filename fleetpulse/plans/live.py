@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetpulse.functions import reports
 from fleetpulse.operators import counts, quality, telemetry, vehicles
@@ -91,18 +90,13 @@ def window_traffic_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report line of every running-total update."""
     running = counts.running_traffic(first_sightings(spark, data_dir))
-    return running.select("seq", reports.total_line(F.col("routeId"), F.col("vehicleType"), F.col("vehicle_count")).alias("line"))
+    return reports.total_traffic_report(running).select("seq", "line")
 
 
 def window_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report line of every window count, next to its window start."""
     windows = counts.window_traffic(first_sightings(spark, data_dir))
-    return windows.select(
-        "window_start",
-        "routeId",
-        "vehicleType",
-        reports.window_line(F.col("routeId"), F.col("vehicleType"), F.col("vehicle_count")).alias("line"),
-    )
+    return reports.window_traffic_report(windows).select("window_start", "routeId", "vehicleType", "line")
 
 
 def window_batch_parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,9 +192,7 @@ def start_windows(
     first-sighting state upstream is kept forever.
     """
     windows = counts.window_traffic(staged_vehicles(spark, out_dir), time_col=time_col, length=length, delay=delay)
-    lined = windows.withColumn(
-        "line", reports.window_line(F.col("routeId"), F.col("vehicleType"), F.col("vehicle_count"))
-    )
+    lined = reports.window_traffic_report(windows)
     return _start_batches(lined, out_dir, name, version_writer(f"{out_dir}/{name}"), trigger, "update")
 
 
@@ -220,9 +218,7 @@ def start_running(spark: SparkSession, out_dir: str, trigger: dict | None = None
         session = vehicles.sparkSession
         vehicles = vehicles.persist()
         prior = _latest_counts_before(session, totals_path, batch_id)
-        running = counts.running_traffic(vehicles, start=prior).withColumn(
-            "line", reports.total_line(F.col("routeId"), F.col("vehicleType"), F.col("vehicle_count"))
-        )
+        running = reports.total_traffic_report(counts.running_traffic(vehicles, start=prior))
         running.write.mode("overwrite").parquet(f"{out_dir}/running/batch={batch_id}")
         increments = counts.total_traffic(vehicles)
         updated = increments if prior is None else register.add_counts(prior, increments)

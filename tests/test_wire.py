@@ -137,3 +137,20 @@ def test_strict_parse_fails_on_bad_message_and_passes_clean_input(spark):
     dirty = raw_frame(spark, [(payload(), 1, 0), ("{bad", 2, 1)])
     with pytest.raises(Exception, match="bad_json"):
         telemetry_parse_strict(dirty).collect()
+
+
+def test_other_zone_and_region_ids(spark):
+    from fleetpulse.operators.telemetry import telemetry_encode
+
+    raw = raw_frame(spark, [(payload(), 1, 0)])
+    utc = telemetry_parse(raw, zone="+00:00").first()
+    region = telemetry_parse(raw, zone="Asia/Kolkata").first()
+    assert utc.timestamp == datetime(2016, 10, 23, 10, 0)
+    assert region.timestamp == datetime(2016, 10, 23, 4, 30)
+    encoded = telemetry_encode(valid_telemetry(telemetry_parse(raw)), zone="+00:00").first().value
+    assert '"timestamp":"2016-10-23 04:30:00"' in encoded
+
+
+def test_on_error_fail_is_the_strict_parse(spark):
+    with pytest.raises(Exception, match="bad_json"):
+        telemetry_parse(raw_frame(spark, [("{bad", 1, 0)]), on_error="fail").collect()
