@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions import reports
-from fleetpulse.operators import counts, quality, register, telemetry, vehicles
+from fleetpulse.operators import counts, quality, register, telemetry
 from fleetpulse.schema import FIELDS, PAIR_KEYS, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, WINDOW_LENGTH
 from fleetpulse.sources import topic
-from fleetpulse.streaming.state import first_sightings
+from fleetpulse.streaming.state import first_sightings, flags_and_first_records
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 AVAILABLE_NOW = {"availableNow": True}
@@ -257,42 +257,28 @@ def start_register_upsert(
 
 
 def start_flags(raw: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Every valid message with ``is_first`` and with its vehicle's first record, per micro-batch.
+    """Every valid message with ``is_first`` and its vehicle's first record, into ``out_dir/flagged``.
 
-    Writes ``out_dir/flags/batch=<id>`` (the message with ``is_first``) and
-    ``out_dir/carry/batch=<id>`` (the vehicle's first record with the
-    message's own ``seq`` and ``arrival_ts``), using a register of first
-    records at ``out_dir`` as the state between micro-batches.
+    Keyed state holds each vehicle's first record, so a micro-batch costs
+    work in proportion to its own rows, however many vehicles have been seen.
+    Read the first-seen flags with :func:`read_flags` and the carried first
+    records with :func:`read_carried`.
     """
-    spark = raw.sparkSession
-    ensure_register(spark, out_dir)
     valid = telemetry.valid_telemetry(telemetry.telemetry_parse(raw))
+    return _start_files(flags_and_first_records(valid), out_dir, "flagged", trigger)
 
-    def process(rows: DataFrame, batch_id: int) -> None:
-        session = rows.sparkSession
-        rows = rows.persist()
-        batch = batch_id + 1
-        inserted = register.apply_batch(session, out_dir, batch, rows)
-        firsts = inserted.select(F.col("seq").alias("_first_seq"), F.lit(True).alias("is_first"))
-        flagged = rows.join(firsts, rows["seq"] == firsts["_first_seq"], "left").select(
-            *TELEMETRY_COLUMNS, F.coalesce(F.col("is_first"), F.lit(False)).alias("is_first")
-        )
-        flagged.write.mode("overwrite").parquet(f"{out_dir}/flags/batch={batch_id}")
-        known = register.read_register(session, out_dir, before=batch + 1).select(
-            *[F.col(c).alias(c if c == "vehicleId" else f"_first_{c}") for c in FIELDS]
-        )
-        counts = rows.groupBy("vehicleId").agg(F.count(F.lit(1)).alias("_rows"))
-        carried = vehicles.join_per_vehicle(
-            rows.select("vehicleId", "seq", "arrival_ts"), known, vehicles.hot_splits(counts)
-        )
-        carried.select(
-            *[F.col(c) if c == "vehicleId" else F.col(f"_first_{c}").alias(c) for c in FIELDS], "seq", "arrival_ts"
-        ).write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/carry/batch={batch_id}")
-        rows.unpersist()
-
-    return _start_batches(valid, out_dir, "flags", process, trigger, "append")
+
+def read_flags(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each message of ``out_dir/flagged`` with its own fields and ``is_first``."""
+    return spark.read.parquet(f"{out_dir}/flagged").select(*TELEMETRY_COLUMNS, "is_first")
+
+
+def read_carried(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each message of ``out_dir/flagged`` as its vehicle's first record with its own seq and arrival time."""
+    flagged = spark.read.parquet(f"{out_dir}/flagged")
+    return flagged.select(
+        *[F.col(c) if c == "vehicleId" else F.col(f"_first_{c}").alias(c) for c in FIELDS], "seq", "arrival_ts"
+    )
 
 
 # --- the whole traffic job ---------------------------------------------------------

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetpulse.schema import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, VEHICLE_KEY
@@ -54,3 +55,79 @@ def first_sightings(valid: DataFrame, key: str = VEHICLE_KEY) -> DataFrame:
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+# State of the per-message stage: the vehicle's first record. Its time is kept
+# as the microseconds of the local clock value the Python worker sees, so it is
+# restored without any time-zone conversion.
+CARRIED_FIELDS = ("vehicleType", "routeId", "latitude", "longitude", "timestamp", "speed", "fuelLevel")
+FIRST_RECORD_STATE = (
+    "first_seq long, vehicleType string, routeId string, latitude string, longitude string, "
+    "timestamp_us long, speed double, fuelLevel double"
+)
+FLAGGED_SCHEMA = T.StructType(
+    TELEMETRY_SCHEMA.fields
+    + [T.StructField("is_first", T.BooleanType())]
+    + [T.StructField(f"_first_{f.name}", f.dataType) for f in TELEMETRY_SCHEMA.fields if f.name in CARRIED_FIELDS]
+)
+
+
+def _with_first(rows: pd.DataFrame, first: dict, new_first_seq: int | None) -> pd.DataFrame:
+    out = rows[list(TELEMETRY_COLUMNS)].copy()
+    out["is_first"] = out["seq"] == new_first_seq if new_first_seq is not None else False
+    for name in CARRIED_FIELDS:
+        out[f"_first_{name}"] = first[name]
+    return out
+
+
+def emit_flags_and_first_records(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Every message of a vehicle with ``is_first`` and the vehicle's first record.
+
+    A vehicle seen in an earlier micro-batch streams chunk by chunk with the
+    stored first record. For a vehicle new in this micro-batch, its rows of
+    the micro-batch are taken together to find the smallest ``seq``, which
+    becomes the stored first record.
+    """
+    if state.exists:
+        stored = state.get
+        first = dict(zip(CARRIED_FIELDS, stored[1:]))
+        first["timestamp"] = pd.Timestamp(stored[5], unit="us")
+        for chunk in chunks:
+            if not chunk.empty:
+                yield _with_first(chunk, first, None)
+        return
+    rows = pd.concat([c for c in chunks if not c.empty] or [pd.DataFrame(columns=list(TELEMETRY_COLUMNS))])
+    if rows.empty:
+        return
+    best = rows.loc[rows["seq"].idxmin()]
+    first = {name: best[name] for name in CARRIED_FIELDS}
+    stamp = pd.Timestamp(best["timestamp"])
+    state.update(
+        (
+            int(best["seq"]),
+            best["vehicleType"],
+            best["routeId"],
+            best["latitude"],
+            best["longitude"],
+            int(stamp.value // 1000),
+            float(best["speed"]),
+            float(best["fuelLevel"]),
+        )
+    )
+    yield _with_first(rows, first, int(best["seq"]))
+
+
+def flags_and_first_records(valid: DataFrame, key: str = VEHICLE_KEY) -> DataFrame:
+    """Every valid message with ``is_first`` and its vehicle's first record (``_first_*`` columns).
+
+    The state is one first record per vehicle and never expires.
+    """
+    return valid.select(*TELEMETRY_COLUMNS).groupBy(key).applyInPandasWithState(
+        emit_flags_and_first_records,
+        outputStructType=FLAGGED_SCHEMA,
+        stateStructType=FIRST_RECORD_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )

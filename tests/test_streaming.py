@@ -72,3 +72,20 @@ def test_late_vehicle_counts_in_totals(spark, scratch):
     jobs.start_traffic_job(stream(spark, feed), scratch, jobs.AVAILABLE_NOW)
     totals = {(r.routeId, r.vehicleType): r.vehicle_count for r in jobs.read_latest(spark, f"{scratch}/totals", ["routeId", "vehicleType"]).collect()}
     assert totals[("Route-37", "Bus")] == 4
+
+
+def test_flags_and_first_records_across_batches_and_a_restart(spark, scratch):
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    write_batch(spark, feed, 0, golden_batch(0), reverse=True)
+    jobs.wait([jobs.start_flags(stream(spark, feed), scratch, jobs.AVAILABLE_NOW)])
+    for b in (1, 2, 3):
+        write_batch(spark, feed, b, golden_batch(b))
+    jobs.wait([jobs.start_flags(stream(spark, feed), scratch, jobs.AVAILABLE_NOW)])
+    flags = {r.seq: r.is_first for r in jobs.read_flags(spark, scratch).collect()}
+    assert flags == {0: True, 1: True, 2: False, 3: True, 4: True, 5: False, 6: False, 7: True}
+    carried = {r.seq: (r.vehicleId, r.routeId, r.vehicleType, r.arrival_ts) for r in jobs.read_carried(spark, scratch).collect()}
+    assert carried[2][:3] == ("A", "Route-37", "Bus")
+    assert carried[5][:3] == ("B", "Route-37", "Bus") and carried[6][:3] == ("C", "Route-82", "Taxi")
+    firsts = {r.seq: r.timestamp for r in spark.read.parquet(f"{scratch}/flagged").select("seq", "_first_timestamp").withColumnRenamed("_first_timestamp", "timestamp").collect()}
+    assert len(set(firsts.values())) == 1
