@@ -228,7 +228,7 @@ def start_running(spark: SparkSession, out_dir: str, trigger: dict | None = None
     return _start_batches(staged_vehicles(spark, out_dir), out_dir, "running", process, trigger, "append")
 
 
-# --- register-backed per-message stages ----------------------------------------
+# --- the vehicle register and per-message stages -------------------------------
 
 
 def ensure_register(spark: SparkSession, root: str, seed_rows: DataFrame | None = None) -> None:
@@ -288,13 +288,17 @@ def start_traffic_job(raw: DataFrame, out_dir: str, trigger: dict | None = None)
     """Start the whole traffic job on a raw message stream; returns its queries.
 
     With an ``availableNow`` trigger the staging queries finish before the
-    counting queries start, and all have stopped when this returns.
+    counting queries start, and all have stopped when this returns. With a
+    continuous trigger the counting queries start once the staging query has
+    processed what was available at start, so its output folder exists.
     """
     spark = raw.sparkSession
     once = bool(trigger and trigger.get("availableNow"))
     staging = [start_quarantine(raw, out_dir, trigger), start_first_sightings(raw, out_dir, trigger)]
     if once:
         wait(staging)
+    else:
+        staging[1].processAllAvailable()
     counting = [start_totals(spark, out_dir, trigger), start_windows(spark, out_dir, trigger), start_running(spark, out_dir, trigger)]
     if once:
         wait(counting)
