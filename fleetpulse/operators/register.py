@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from fleetpulse.operators.counts import total_traffic
 from fleetpulse.operators.vehicles import unique_vehicles
 from fleetpulse.schema import PAIR_KEYS, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, TOTALS_SCHEMA, VEHICLE_KEY
+from fleetpulse.session import materialize
 
 REGISTER_SCHEMA = T.StructType(TELEMETRY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 VERSIONED_TOTALS_SCHEMA = T.StructType(TOTALS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
@@ -71,13 +72,33 @@ def seed(root: str, first_records: DataFrame, totals: DataFrame | None = None) -
     counts.select(*PAIR_KEYS, "vehicle_count").write.mode("overwrite").parquet(f"{totals_path(root)}/batch=0")
 
 
-def new_first_records(known: DataFrame, rows: DataFrame, key: str = VEHICLE_KEY) -> DataFrame:
+# A batch with at most this many distinct vehicles looks them up in the
+# register through a broadcast of their ids (about 100 bytes each), so the
+# register is scanned where it lies instead of being shuffled on every batch.
+# Larger batches use a shuffle join.
+BROADCAST_LOOKUP_KEYS = 1_000_000
+
+
+def new_first_records(
+    known: DataFrame, rows: DataFrame, key: str = VEHICLE_KEY, broadcast_limit: int = BROADCAST_LOOKUP_KEYS
+) -> DataFrame:
     """First records of the vehicles in ``rows`` that ``known`` does not hold.
 
-    The anti join sees one row per vehicle on each side: ``rows`` is reduced
-    to first records before it, so vehicle skew does not reach the exchange.
+    ``rows`` is reduced to one first record per vehicle before any join, so
+    vehicle skew does not reach an exchange. The reduced set is computed once
+    and counted: up to ``broadcast_limit`` vehicles, their ids are broadcast
+    to filter the register's key column without a shuffle, and the few known
+    ids that survive (no more than the batch's own) are broadcast back to the
+    anti join. Above the limit, or with a limit of 0, both sides are shuffled
+    by vehicle.
     """
-    return unique_vehicles(rows, key).join(known.select(key), key, "left_anti")
+    firsts = unique_vehicles(rows, key)
+    if broadcast_limit > 0:
+        firsts = materialize(firsts)
+        if firsts.count() <= broadcast_limit:
+            seen = known.select(key).join(F.broadcast(firsts.select(key)), key, "left_semi")
+            return firsts.join(F.broadcast(seen), key, "left_anti")
+    return firsts.join(known.select(key), key, "left_anti")
 
 
 def apply_batch(spark: SparkSession, root: str, batch: int, rows: DataFrame) -> DataFrame:
