@@ -36,19 +36,33 @@ def unique_vehicles(telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str
     return telemetry.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def first_seen_flag(telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str = "seq") -> DataFrame:
+# Up to this many vehicles, the ``seq`` values of their first arrivals (about
+# 20 bytes each in a broadcast hash table) are broadcast, so the rows being
+# flagged are not shuffled at all. More vehicles use a shuffle join by seq.
+BROADCAST_FIRST_SEQS = 2_000_000
+
+
+def first_seen_flag(
+    telemetry: DataFrame, key: str = VEHICLE_KEY, order_by: str = "seq", broadcast_limit: int = BROADCAST_FIRST_SEQS
+) -> DataFrame:
     """Every row with ``is_first``: true exactly for its vehicle's first arrival.
 
     Needs a column ``order_by`` that identifies a row (``seq``). The first
     sightings are found with the map-side-reduced plan of
-    :func:`unique_vehicles`; their ``seq`` values are then matched back to all
-    rows by ``seq``, which spreads rows evenly over the exchange whatever the
-    vehicle skew (a join on the vehicle would send all of a hot vehicle's rows
-    to one task).
+    :func:`unique_vehicles`, computed once and counted. Up to
+    ``broadcast_limit`` of them, their ``seq`` values are broadcast and the
+    rows are flagged where they lie. Above the limit (or with a limit of 0)
+    they are matched back to all rows by ``seq``, which spreads rows evenly
+    over the exchange whatever the vehicle skew (a join on the vehicle would
+    send all of a hot vehicle's rows to one task).
     """
     firsts = unique_vehicles(telemetry.select(key, order_by), key, order_by).select(
         F.col(order_by).alias("_first_seq"), F.lit(True).alias("is_first")
     )
+    if broadcast_limit > 0:
+        firsts = materialize(firsts)
+        if firsts.count() <= broadcast_limit:
+            firsts = F.broadcast(firsts)
     flagged = telemetry.join(firsts, telemetry[order_by] == firsts["_first_seq"], "left")
     return flagged.select(*telemetry.columns, F.coalesce(F.col("is_first"), F.lit(False)).alias("is_first"))
 

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pytest
 from builders import golden_raw
 from pyspark.sql import functions as F
 
@@ -13,8 +14,11 @@ def valid(spark):
     return telemetry.valid_telemetry(telemetry.telemetry_parse(golden_raw(spark)))
 
 
-def test_first_seen_flag(spark):
-    flags = {r.seq: r.is_first for r in vehicles.first_seen_flag(valid(spark)).collect()}
+@pytest.mark.parametrize("limit", [0, 1, 1000])
+def test_first_seen_flag(spark, limit):
+    # 0: no broadcast; 1: more first sightings than the limit; 1000: broadcast.
+    flagged = vehicles.first_seen_flag(valid(spark), broadcast_limit=limit)
+    flags = {r.seq: r.is_first for r in flagged.collect()}
     assert flags == {0: True, 1: True, 2: False, 3: True, 4: True, 5: False, 6: False, 7: True}
 
 
