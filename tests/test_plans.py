@@ -33,6 +33,15 @@ def test_first_sighting_reduces_before_the_exchange(spark, data_root):
     assert "Partial" in plan and "WindowGroupLimit" in plan
 
 
+def test_first_seen_flag_broadcasts_a_small_first_sighting_set(spark, data_root):
+    from fleetpulse.operators import vehicles
+
+    messages = live.valid_messages(spark, os.path.join(data_root, "sf0.001"))
+    small = vehicles.first_seen_flag(messages)
+    assert "BroadcastHashJoin" in plan_text(small)
+    assert "SortMergeJoin" not in plan_text(small)
+
+
 def test_running_traffic_spreads_a_pair_over_seq_ranges(spark, data_root):
     df = live.running_traffic(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
