@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -185,16 +185,16 @@ def share_ranks(spark: SparkSession, ranks: dict[bytes, int]):
     return spark.sparkContext.broadcast({"key": hash(frozenset(ranks.items())), "ranks": ranks})
 
 
-def encode_texts(docs: DataFrame, shared, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``token_ids`` (array of int) of every row; no rows are moved between tasks."""
+def encode_texts(docs: DataFrame, shared, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``token_ids`` (array of int) of every row; no rows are moved between tasks."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         coder = _coder(shared)
-        for row_key, row_text in rows:
-            yield row_key, coder.encode(row_text)
+        for text, *kept in rows:
+            yield *kept, coder.encode(text)
 
-    kind = docs.schema[key].dataType.simpleString()
-    return map_rows(docs.select(key, text), run, f"`{key}` {kind}, token_ids array<int>")
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return map_rows(docs.select("text", *keep), run, f"{kinds}token_ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, shared) -> DataFrame:

@@ -201,3 +201,11 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.select(
         "doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & passes(rules)).alias("kept")
     )
+
+
+def passing(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows of ``docs`` that pass the base rules and the decision list, with the columns of ``docs``."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    numbered = docs.toDF(*names).withColumn("text", F.col(names[docs.columns.index("text")]))
+    judged = text_statistics(numbered, names).where(~base_failed() & passes(rules))
+    return judged.select(*names).toDF(*docs.columns)

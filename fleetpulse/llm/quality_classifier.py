@@ -15,7 +15,7 @@ labelled rows every score is one half.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -103,19 +103,37 @@ def fit(sample: DataFrame, passes: int = 3) -> np.ndarray:
     return np.frombuffer(bytes(learned[0][0]), np.float32) if learned else np.zeros(BUCKETS + 1, np.float32)
 
 
-def score_texts(docs: DataFrame, weights: np.ndarray, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``score`` (0 to 1, higher: likelier of good quality) of every row."""
+def text_scorer(weights: np.ndarray):
+    """A function from a text to its score: 0 to 1, higher if it is likelier of good quality."""
+    learned = weights.astype(np.float64)
+
+    def score(text: str | None) -> float:
+        buckets, values = features(text)
+        return float(1 / (1 + np.exp(-np.clip(learned[buckets] @ values + learned[BUCKETS], -35, 35))))
+
+    return score
+
+
+def score_texts(docs: DataFrame, weights: np.ndarray, keep: Sequence[str] = ("doc_id",), least: float = 0.0) -> DataFrame:
+    """The columns ``keep`` and ``score`` of every row that scores at least ``least``."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        learned = shared.value.astype(np.float64)
-        for row_key, text in rows:
-            buckets, values = features(text)
-            margin = learned[buckets] @ values + learned[BUCKETS]
-            yield row_key, float(1 / (1 + np.exp(-np.clip(margin, -35, 35))))
+        score_of = text_scorer(shared.value)
+        for text, *kept in rows:
+            score = score_of(text)
+            if score >= least:
+                yield *kept, score
+
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    return map_rows(docs.select(F.col("text").alias("_text"), *keep), run, f"{kinds}_score double").withColumnRenamed("_score", "score")
+
 
-    kind = docs.schema[key].dataType.simpleString()
-    return map_rows(docs.select(key, "text"), run, f"`{key}` {kind}, score double")
+def well_scored(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that reach ``threshold``, with the columns of ``docs``."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    numbered = docs.toDF(*names).withColumn("text", F.col(names[docs.columns.index("text")]))
+    return score_texts(numbered, weights, names, threshold).select(*names).toDF(*docs.columns)
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
