@@ -32,9 +32,27 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 
+def guarded_variant(value: Column) -> Column:
+    """The payload in an array with a hash of itself behind it, parsed as a Variant.
+
+    The parser ignores whatever follows the first JSON value. Behind the
+    payload stands its hash, so text after the payload's first value shows: the
+    hash is then missing or not the second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
+
+
+def guarded_payload(guarded: Column, value: Column) -> Column:
+    """The payload inside :func:`guarded_variant`, or NULL unless it is exactly one JSON value."""
+    alone = (F.try_variant_get(guarded, "$[1]", "bigint") == F.xxhash64(value)) & F.try_variant_get(
+        guarded, "$[2]", "variant"
+    ).isNull()
+    return F.when(alone, F.try_variant_get(guarded, "$[0]", "variant"))
+
+
 def payload_variant(value: Column) -> Column:
     """The payload parsed as a Variant, or NULL when it is not valid JSON."""
-    return F.try_parse_json(value)
+    return guarded_payload(guarded_variant(value), value)
 
 
 def is_json_object(value: Column, variant: Column) -> Column:
@@ -47,15 +65,6 @@ def field(variant: Column, name: str) -> Column:
     return F.try_variant_get(variant, f"$.{name}", "variant")
 
 
-def text_value(node: Column) -> Column:
-    """A text field of the telemetry record.
-
-    A JSON string gives its exact text, a number or boolean its JSON text, a
-    JSON null the text ``'null'`` and an object or array the empty string.
-    """
-    return _text_from(node, F.schema_of_variant(node))
-
-
 def number_value(node: Column) -> Column:
     """A numeric field: numbers and numeric text as their value, booleans as 1.0 or 0.0, else 0.0."""
     return F.coalesce(F.try_variant_get(node, "$", "double"), F.lit(0.0))
@@ -119,13 +128,21 @@ def parse_payloads(
     else:
         raise ValueError(f"unknown timestamp rule: {timestamp_rule!r}")
     keep = list(keep)
-    parsed = raw.select(payload_variant(F.col("value")).alias("_v"), F.col("value").rlike(_OBJECT_START).alias("_obj"), *keep)
+    guarded = raw.select(guarded_variant(F.col("value")).alias("_g"), "value", *[c for c in keep if c != "value"])
+    parsed = guarded.select(
+        guarded_payload(F.col("_g"), F.col("value")).alias("_v"),
+        F.col("value").rlike(_OBJECT_START).alias("_obj"),
+        F.col("value").alias("_json"),
+        *keep,
+    )
     nodes = parsed.select(
+        "_json",
         (F.col("_v").isNotNull() & F.col("_obj")).alias("_is_obj"),
         *[field(F.col("_v"), name).alias(f"_n_{name}") for name in FIELDS],
         *keep,
     )
     typed_nodes = nodes.select(
+        "_json",
         "_is_obj",
         *[f"_n_{name}" for name in FIELDS],
         *[F.schema_of_variant(F.col(f"_n_{name}")).alias(f"_k_{name}") for name in TEXT_FIELDS + ("timestamp",)],
@@ -136,7 +153,7 @@ def parse_payloads(
         any_missing = any_missing | F.col(f"_n_{name}").isNull()
     values = typed_nodes.select(
         F.when(~F.col("_is_obj"), F.lit(BAD_JSON)).when(any_missing, F.lit(MISSING_FIELD)).alias("_early_error"),
-        *[_text_from(F.col(f"_n_{name}"), F.col(f"_k_{name}")).alias(f"_t_{name}") for name in TEXT_FIELDS],
+        *[_text_from(name, F.col(f"_n_{name}"), F.col(f"_k_{name}")).alias(f"_t_{name}") for name in TEXT_FIELDS],
         read_time(F.col("_n_timestamp"), F.col("_k_timestamp")).alias("_t_timestamp"),
         *[number_value(F.col(f"_n_{name}")).alias(f"_t_{name}") for name in NUMBER_FIELDS],
         *keep,
@@ -152,12 +169,18 @@ def parse_payloads(
     return checked.select(*[F.when(ok, F.col(f"_t_{name}")).alias(name) for name in FIELDS], *keep, "error")
 
 
-def _text_from(node: Column, kind: Column) -> Column:
+def _text_from(name: str, node: Column, kind: Column) -> Column:
+    """A text field of the telemetry record.
+
+    A JSON string gives its exact text, a JSON null the text ``'null'`` and an
+    object or array the empty string. A number or boolean gives its JSON text,
+    taken from the payload, because a Variant keeps a number's value only.
+    """
     return (
         F.when(kind == "STRING", F.try_variant_get(node, "$", "string"))
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-        .otherwise(F.to_json(node))
+        .otherwise(F.get_json_object(F.col("_json"), f"$.{name}"))
     )
 
 
@@ -168,7 +191,7 @@ def _text_timestamp_from(node: Column, kind: Column, zone: str = WIRE_UTC_OFFSET
 def _epoch_millis_from(node: Column, kind: Column) -> Column:
     millis = F.try_variant_get(node, "$", "bigint")
     return F.when(
-        kind.isin(*_INTEGER_TYPES) & (F.abs(millis) <= F.lit(_MAX_EPOCH_MILLIS)),
+        kind.isin(*_INTEGER_TYPES) & millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS),
         F.timestamp_millis(millis),
     )
 

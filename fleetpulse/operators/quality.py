@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import wire
@@ -109,10 +109,10 @@ def event_time_lag(telemetry: DataFrame) -> DataFrame:
     return telemetry.groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("messages"))
 
 
-# Characters that do not show: zero-width space, non-joiner, joiner and byte-order mark.
-_INVISIBLE = r"[\x{200B}\x{200C}\x{200D}\x{FEFF}]"
-# White space, including the no-break space.
-_SPACES = r"[\s\x{00A0}]+"
+# Characters that do not show: zero-width space, non-joiner and joiner, word joiner and byte-order mark.
+_INVISIBLE = r"[\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}]"
+# White space of all kinds, the no-break space included.
+_SPACES = r"\p{IsWhite_Space}+"
 
 
 def normalized_text(text):
@@ -133,3 +133,13 @@ def vehicle_type_spellings(vehicles: DataFrame) -> DataFrame:
     return vehicles.groupBy(
         normalized_text(F.col("vehicleType")).alias("normalized_type"), "vehicleType"
     ).agg(F.count(F.lit(1)).alias("vehicle_count"))
+
+
+def route_type_spellings(totals: DataFrame) -> DataFrame:
+    """Each count of ``totals`` beside the count of its route's types that are spelled alike but for case and blanks."""
+    alike = Window.partitionBy("routeId", "normal_type")
+    return totals.select(
+        "routeId", "vehicleType", "vehicle_count", normalized_text(F.col("vehicleType")).alias("normal_type")
+    ).select(
+        "*", F.sum("vehicle_count").over(alike).alias("normal_count"), F.count(F.lit(1)).over(alike).alias("spellings")
+    )

@@ -56,8 +56,20 @@ def telemetry_parse_strict(raw: DataFrame, timestamp_rule: str = "text", zone: s
     The result has no ``error`` column. Any message with an error makes the
     query fail with ``raise_error`` naming its code and ``seq``; because the
     failure happens inside the job, a write of this result commits nothing.
+
+    A stored table is checked as a whole before any row is returned, and the
+    unusable message with the smallest ``seq`` is named, also when only a few
+    rows are asked for. A stream fails at the message it meets.
     """
     parsed = telemetry_parse(raw, timestamp_rule, zone)
+    if not raw.isStreaming:
+        errors = parsed.where(F.col("error").isNotNull())
+        first = errors.agg(F.min(F.struct("seq", "error"))).scalar()
+        named = F.concat(
+            F.lit("unusable telemetry message: "), first["error"], F.lit(" at seq "), first["seq"].cast("string")
+        )
+        clean = F.when(first.isNull(), F.lit(True)).otherwise(F.raise_error(named).cast("boolean"))
+        return parsed.where(clean).select(*TELEMETRY_COLUMNS)
     failure = F.raise_error(
         F.concat(F.lit("unusable telemetry message: "), F.col("error"), F.lit(" at seq "), F.col("seq").cast("string"))
     )

@@ -12,21 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import counts, quality, register, telemetry, vehicles
-from fleetpulse.schema import PAIR_KEYS, TELEMETRY_SCHEMA
+from fleetpulse.schema import TELEMETRY_SCHEMA
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources import tables, topic
 
 # Number of seq ranges the live topic is merged in by the upsert jobs.
 UPSERT_BATCHES = 3
-
-
-def traffic_result(totals: DataFrame, windows: DataFrame) -> DataFrame:
-    """Window counts beside the total of the same pair: the final result of the traffic job."""
-    keyed = windows.withColumnRenamed("vehicle_count", "window_count")
-    joined = keyed.join(totals, [keyed[k].eqNullSafe(totals[k]) for k in PAIR_KEYS], "inner")
-    return joined.select(
-        "window_start", "window_end", *[keyed[k] for k in PAIR_KEYS], "window_count", totals["vehicle_count"]
-    )
+# Number of seq ranges a stored table is published in.
+PUBLISH_PARTS = 4
 
 
 def run_traffic_backfill(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -44,7 +37,7 @@ def run_traffic_backfill(raw: DataFrame, out_dir: str) -> DataFrame:
     staged = spark.read.schema(TELEMETRY_SCHEMA).parquet(f"{out_dir}/vehicles")
     counts.total_traffic(staged).write.mode("overwrite").parquet(f"{out_dir}/totals")
     counts.window_traffic(staged).write.mode("overwrite").parquet(f"{out_dir}/windows")
-    return traffic_result(spark.read.parquet(f"{out_dir}/totals"), spark.read.parquet(f"{out_dir}/windows"))
+    return counts.traffic_result(spark.read.parquet(f"{out_dir}/totals"), spark.read.parquet(f"{out_dir}/windows"))
 
 
 def vehicle_traffic_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,26 +70,30 @@ def telemetry_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
     return topic.telemetry_source(spark, f"{out_dir}/topic")
 
 
-def run_publish_job(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str | None = None) -> DataFrame:
-    """Replay a stored typed table (the files of ``source_dir`` matching ``file_glob``) onto a message folder.
+def run_publish_job(spark: SparkSession, records: DataFrame, out_dir: str, parts: int = PUBLISH_PARTS) -> DataFrame:
+    """Publish typed telemetry to the message folder ``out_dir/topic`` in ``seq`` order.
 
-    The table is read as a file stream and published through the
-    checkpointed file sink: a rerun after a stop publishes only files not yet
-    committed, and never a message twice.
+    The records are cut into consecutive ``seq`` ranges, and each range is
+    sorted and written by many tasks. The cuts, and a mark for each finished
+    range, are kept below ``out_dir``: a run after a stop skips finished ranges
+    and writes an unfinished one anew, so no message is missing or there twice.
     """
-    reader = spark.readStream.schema(TELEMETRY_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source_dir)
-    query = topic.telemetry_publish(stream, f"{out_dir}/topic", checkpoint=f"{out_dir}/checkpoint")
-    query.awaitTermination()
+    if not tables.exists(spark, f"{out_dir}/cuts"):
+        cuts = [(n, lo, hi) for n, (lo, hi) in enumerate(seq_ranges(records, parts))]
+        spark.createDataFrame(cuts, "part int, lo long, hi long").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/cuts")
+    for part, lo, hi in spark.read.parquet(f"{out_dir}/cuts").orderBy("part").collect():
+        if tables.exists(spark, f"{out_dir}/done/part={part:05d}"):
+            continue
+        chunk = in_range(records, lo, hi).orderBy("seq")
+        topic.telemetry_publish(chunk, f"{out_dir}/topic/part={part:05d}", mode="overwrite")
+        spark.createDataFrame([(lo, hi)], "lo long, hi long").write.mode("overwrite").parquet(f"{out_dir}/done/part={part:05d}")
     return topic.telemetry_source(spark, f"{out_dir}/topic")
 
 
 def telemetry_publish_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the stored history onto a message folder for the traffic job to consume."""
     out_dir = out_dir or new_work_dir(spark, "telemetry-publish-job")
-    return run_publish_job(spark, data_dir, out_dir, file_glob=f"{tables.HISTORY}.parquet")
+    return run_publish_job(spark, tables.history(spark, data_dir), out_dir)
 
 
 def history_replay_total_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions import reports
-from fleetpulse.operators import counts, quality, telemetry, vehicles
+from fleetpulse.operators import activity, counts, quality, telemetry, vehicles
 from fleetpulse.session import materialize
 from fleetpulse.sources import tables, topic
 
@@ -143,3 +143,18 @@ def event_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-seen vehicles per raw vehicle-type spelling, under its normalised form."""
     return quality.vehicle_type_spellings(first_sightings(spark, data_dir))
+
+
+def active_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles active per route, type and 30-second arrival window, and their mean speed."""
+    return activity.active_traffic(valid_messages(spark, data_dir))
+
+
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's trips: readings separated by pauses of more than 30 minutes."""
+    return activity.vehicle_trips(valid_messages(spark, data_dir))
+
+
+def route_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per route and exact type beside those of the normalised spelling."""
+    return quality.route_type_spellings(total_traffic(spark, data_dir))

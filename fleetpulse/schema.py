@@ -61,8 +61,6 @@ TELEMETRY_SCHEMA = T.StructType(
     + [T.StructField("seq", T.LongType()), T.StructField("arrival_ts", T.TimestampType())]
 )
 
-PARSED_SCHEMA = T.StructType(TELEMETRY_SCHEMA.fields + [T.StructField("error", T.StringType())])
-
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("routeId", T.StringType()),

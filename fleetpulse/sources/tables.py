@@ -7,6 +7,7 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.schema import RAW_SCHEMA, TELEMETRY_SCHEMA
@@ -24,6 +25,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """Round-robin ``df`` over ``min_partitions`` tasks when the scan yields fewer.
 

@@ -94,7 +94,8 @@ def telemetry_publish(
     format: str = "parquet",
     checkpoint: str | None = None,
     trigger: dict | None = None,
+    mode: str = "append",
     **options: str,
 ) -> StreamingQuery | None:
     """Encode typed telemetry as wire payloads and publish one keyless message per record."""
-    return publish_messages(telemetry_encode(telemetry), target, format, checkpoint, trigger, **options)
+    return publish_messages(telemetry_encode(telemetry), target, format, checkpoint, trigger, mode, **options)

@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +33,7 @@ from fleetpulse.functions import reports
 from fleetpulse.operators import counts, quality, register, telemetry
 from fleetpulse.schema import FIELDS, PAIR_KEYS, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, WINDOW_LENGTH
 from fleetpulse.sources import topic
+from fleetpulse.sources.tables import exists
 from fleetpulse.streaming.state import first_sightings, flags_and_first_records
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -85,15 +85,6 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFram
     return versions.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "batch")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def wait(queries: Sequence[StreamingQuery], timeout: float | None = None) -> None:
     """Block until every query has stopped (for ``availableNow`` runs); re-raise a query's failure."""
     for query in queries:
@@ -309,11 +300,7 @@ def traffic_job_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest window counts beside the latest totals of the same pair."""
     totals = read_latest(spark, f"{out_dir}/totals", PAIR_KEYS)
     windows = read_latest(spark, f"{out_dir}/windows", ["window_start", *PAIR_KEYS]).drop("line")
-    keyed = windows.withColumnRenamed("vehicle_count", "window_count")
-    joined = keyed.join(totals, [keyed[k].eqNullSafe(totals[k]) for k in PAIR_KEYS], "inner")
-    return joined.select(
-        "window_start", "window_end", *[keyed[k] for k in PAIR_KEYS], "window_count", totals["vehicle_count"]
-    )
+    return counts.traffic_result(totals, windows)
 
 
 def start_publish(telemetry_stream: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:

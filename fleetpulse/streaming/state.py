@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -21,6 +22,23 @@ from fleetpulse.schema import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, VEHICLE_KEY
 
 FIRST_SEEN_STATE = "first_seq long"
 
+# Times pass through Python as microseconds since the epoch: pandas cannot hold
+# dates as far off as a valid message may name.
+TIME_COLUMNS = tuple(f.name for f in TELEMETRY_SCHEMA.fields if isinstance(f.dataType, T.TimestampType))
+
+
+def _times_as_long(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.LongType() if isinstance(f.dataType, T.TimestampType) else f.dataType) for f in schema.fields])
+
+
+def _to_long(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.unix_micros(c).alias(c) if c in TIME_COLUMNS else F.col(c) for c in TELEMETRY_COLUMNS])
+
+
+def _to_times(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    times = {f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
+    return rows.select(*[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in schema.names])
+
 
 def emit_first_sighting(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Emit the smallest-``seq`` row of a vehicle the state has never seen; nothing otherwise."""
@@ -48,18 +66,17 @@ def first_sightings(valid: DataFrame, key: str = VEHICLE_KEY) -> DataFrame:
     state store provider for large fleets. Works in append mode, and a
     streaming aggregation may follow it in the same query.
     """
-    return valid.select(*TELEMETRY_COLUMNS).groupBy(key).applyInPandasWithState(
+    found = _to_long(valid).groupBy(key).applyInPandasWithState(
         emit_first_sighting,
-        outputStructType=TELEMETRY_SCHEMA,
+        outputStructType=_times_as_long(TELEMETRY_SCHEMA),
         stateStructType=FIRST_SEEN_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return _to_times(found, TELEMETRY_SCHEMA)
 
 
-# State of the per-message stage: the vehicle's first record. Its time is kept
-# as the microseconds of the local clock value the Python worker sees, so it is
-# restored without any time-zone conversion.
+# State of the per-message stage: the vehicle's first record.
 CARRIED_FIELDS = ("vehicleType", "routeId", "latitude", "longitude", "timestamp", "speed", "fuelLevel")
 FIRST_RECORD_STATE = (
     "first_seq long, vehicleType string, routeId string, latitude string, longitude string, "
@@ -93,7 +110,6 @@ def emit_flags_and_first_records(
     if state.exists:
         stored = state.get
         first = dict(zip(CARRIED_FIELDS, stored[1:]))
-        first["timestamp"] = pd.Timestamp(stored[5], unit="us")
         for chunk in chunks:
             if not chunk.empty:
                 yield _with_first(chunk, first, None)
@@ -103,7 +119,6 @@ def emit_flags_and_first_records(
         return
     best = rows.loc[rows["seq"].idxmin()]
     first = {name: best[name] for name in CARRIED_FIELDS}
-    stamp = pd.Timestamp(best["timestamp"])
     state.update(
         (
             int(best["seq"]),
@@ -111,7 +126,7 @@ def emit_flags_and_first_records(
             best["routeId"],
             best["latitude"],
             best["longitude"],
-            int(stamp.value // 1000),
+            int(best["timestamp"]),
             float(best["speed"]),
             float(best["fuelLevel"]),
         )
@@ -124,10 +139,11 @@ def flags_and_first_records(valid: DataFrame, key: str = VEHICLE_KEY) -> DataFra
 
     The state is one first record per vehicle and never expires.
     """
-    return valid.select(*TELEMETRY_COLUMNS).groupBy(key).applyInPandasWithState(
+    flagged = _to_long(valid).groupBy(key).applyInPandasWithState(
         emit_flags_and_first_records,
-        outputStructType=FLAGGED_SCHEMA,
+        outputStructType=_times_as_long(FLAGGED_SCHEMA),
         stateStructType=FIRST_RECORD_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return _to_times(flagged, FLAGGED_SCHEMA)

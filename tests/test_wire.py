@@ -154,3 +154,30 @@ def test_other_zone_and_region_ids(spark):
 def test_on_error_fail_is_the_strict_parse(spark):
     with pytest.raises(Exception, match="bad_json"):
         telemetry_parse(raw_frame(spark, [("{bad", 1, 0)]), on_error="fail").collect()
+
+
+@pytest.mark.parametrize("tail", ["xyz", "}", "]", payload(), "," + payload(), " 1"])
+def test_text_after_the_object_makes_a_message_unusable(spark, tail):
+    assert parse_one(spark, payload() + tail).error == "bad_json"
+
+
+def test_white_space_after_the_object_is_allowed(spark):
+    assert parse_one(spark, payload() + " \n").error is None
+
+
+@pytest.mark.parametrize("number", ["241.0", "123456789012345678901234567890123456789012345"])
+def test_a_number_in_a_text_field_keeps_its_text(spark, number):
+    row = parse_one(spark, payload(routeId=7).replace('"routeId": 7', f'"routeId": {number}'))
+    assert row.error is None and row.routeId == number
+
+
+def test_the_smallest_long_is_no_time(spark):
+    value = payload(timestamp=-(2**63))
+    assert ms_telemetry_parse(raw_frame(spark, [(value, 1, 0)])).first().error == "bad_timestamp"
+    assert event_time_watermark(raw_frame(spark, [(value, 1, 0)])).first().event_ts is None
+
+
+def test_strict_parsing_names_the_first_unusable_message_even_for_a_few_rows(spark):
+    rows = [(payload(), 1, 0), ("{bad", 5, 0), ("[]", 3, 0)]
+    with pytest.raises(Exception, match="bad_json at seq 3"):
+        telemetry_parse_strict(raw_frame(spark, rows)).limit(1).collect()
