@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.labels import in_fold
 from fleetpulse.llm.rows import lower_words, map_rows
-from fleetpulse.session import materialize
+from fleetpulse.llm.tables import stored
 
 FOLDS = 10
 # Least share of all training tokens: of words that every task holds, of words that may stand in n-grams, of n-grams.
@@ -189,7 +189,7 @@ class Automaton:
 
 def train(docs: DataFrame) -> tuple[DataFrame, Automaton]:
     """The counts of all words of ``docs``, and the automaton built from the frequent ones."""
-    counts = materialize(word_counts(docs))
+    counts = stored(word_counts(docs))
     row = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
@@ -228,7 +228,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, automaton: Automaton) -> Dat
         run,
         f"doc_id {kind}, n_tokens long, known long, base double, passed double, others array<long>, times array<long>",
     )
-    read = materialize(read.withColumn("row", F.monotonically_increasing_id()))
+    read = stored(read.withColumn("row", F.monotonically_increasing_id()))
     used = read.select("row", F.explode(F.arrays_zip("others", "times")).alias("o")).select("row", F.col("o.others").alias("token"), "o.times")
     n = F.coalesce("n", F.lit(0))
     if totals.tokens:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import materialize
+from fleetpulse.llm.tables import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,25 +17,25 @@ def components(links: DataFrame) -> DataFrame:
     which shortens any chain by a constant part. So passes grow with the
     logarithm of the number of nodes. Links, moves and results stay distributed.
     """
-    current = materialize(links.select("a", "b").where("a <> b").distinct())
+    current = stored(links.select("a", "b").where("a <> b").distinct())
     moves: list[DataFrame] = []
     while not current.isEmpty():
         order = (lambda node: F.struct(node)) if len(moves) % 2 == 0 else _shuffled(len(moves))
         both = current.union(current.select("b", "a"))
         nearest = both.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(order(F.col("b")).alias("o"), "b")).alias("n"))
         to = F.when(F.col("n.o") < order(F.col("node")), F.col("n.b")).otherwise(F.col("node"))
-        moved = materialize(nearest.select("node", to.alias("to")))
+        moved = stored(nearest.select("node", to.alias("to")))
         moves.append(moved)
         from_a = current.join(moved.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
         redrawn = from_a.join(moved.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
-        current = materialize(redrawn.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        current = stored(redrawn.where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
     if not moves:
         return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     placed = moves[0]
     for moved in moves[1:]:
         step = moved.select(F.col("node").alias("to"), F.col("to").alias("next"))
         placed = placed.join(step, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
-    placed = materialize(placed)
+    placed = stored(placed)
     names = placed.groupBy("to").agg(F.min("node").alias("component"))
     return placed.join(names, "to").select("node", "component")
 

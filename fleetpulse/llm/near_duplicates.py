@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 
 from fleetpulse.llm.links import components
 from fleetpulse.llm.rows import lower_words, map_rows
+from fleetpulse.llm.tables import stored
 from fleetpulse.operators.vehicles import hot_splits, join_per_vehicle
-from fleetpulse.session import materialize
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 85
@@ -102,7 +102,7 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
         "doc_id", F.explode("left").alias("l"), "right"
     ).select("doc_id", F.explode(F.transform("right", lambda r: F.xxhash64("l", r))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    shared = materialize(shared)
+    shared = stored(shared)
     members = join_per_vehicle(keys, shared.select("key", "head"), hot_splits(shared, "key"), "key", "doc_id")
     return components(members.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
 
@@ -153,7 +153,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame) -> Dat
             F.greatest(F.count(F.lit(1)) / F.lit(BLOCK_DOCUMENTS), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
         ).cast("int").alias("blocks")
     )
-    placed = materialize(
+    placed = stored(
         groups.join(blocks, "component").select(
             F.col("node").alias("doc_id"),
             F.col("component").alias("part"),
@@ -187,8 +187,8 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame) -> Dat
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``."""
-    signed = materialize(signatures(docs))
-    classes = materialize(
+    signed = stored(signatures(docs))
+    classes = stored(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
         .agg(
@@ -199,7 +199,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("_rows"),
         )
     )
-    groups = materialize(candidate_groups(classes))
+    groups = stored(candidate_groups(classes))
     linked = components(confirmed_links(docs, groups, classes))
     joined = classes.join(linked, classes["doc_id"] == linked["node"], "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
@@ -217,6 +217,6 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document is the first of its component."""
-    dropped = materialize(near_duplicate_components(docs).where(~F.col("kept")).select("doc_id").distinct())
+    dropped = stored(near_duplicate_components(docs).where(~F.col("kept")).select("doc_id").distinct())
     dropped = F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

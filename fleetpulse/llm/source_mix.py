@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.session import materialize
+from fleetpulse.llm.tables import stored
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3.0
@@ -88,7 +88,7 @@ def with_copies(docs: DataFrame, weight=cycling_weight, max_repeats: float = MAX
     after its rows have been counted, and joined by shuffle if it is larger.
     """
     sizes = docs.select("source", word_count().alias("size"))
-    targets = materialize(source_targets(sizes, weight, max_repeats)).withColumnRenamed("source", "_source")
+    targets = stored(source_targets(sizes, weight, max_repeats)).withColumnRenamed("source", "_source")
     if targets.count() <= BROADCAST_SOURCES:
         targets = F.broadcast(targets)
     clashing = {"size", "source_size", "target", "copies"} & set(docs.columns)

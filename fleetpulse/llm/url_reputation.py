@@ -19,8 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.tables import stored
 from fleetpulse.operators.vehicles import hot_splits, join_per_vehicle
-from fleetpulse.session import materialize
 
 # Rules as (action, host, path prefix). A rule fits its host and all subdomains.
 RULES = (
@@ -92,7 +92,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         F.count("good").alias("host_n"), F.coalesce(F.sum("good"), F.lit(0)).alias("host_good"), F.count(F.lit(1)).alias("_rows")
     )
     parts = F.split("host", r"\.")
-    hosts = materialize(
+    hosts = stored(
         hosts.withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 2, F.lit(1)), 3), "."))
         .withColumn("suffix", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), "."))
     )
@@ -135,7 +135,7 @@ def judge_urls(
     Pages meet their host's reputation in a join that spreads a busy host's
     pages over several tasks.
     """
-    reputation = materialize(host_reputation(outcomes))
+    reputation = stored(host_reputation(outcomes))
     url = F.col("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
     judged = join_per_vehicle(
