@@ -29,7 +29,7 @@ from fleetpulse.llm.rows import map_rows
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Strings whose ids a worker remembers, and the longest one it remembers.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 REMEMBERED_CHARS = 40
 SPACE_AFTER_SPACE = regex.compile(r"\s ").search
 SPACE_AFTER_WORD = regex.compile(r"(?<=\S)(?= )").split
@@ -102,40 +102,44 @@ class ByteBpe:
         """The ids of one pre-token.
 
         ``buckets`` holds the positions waiting under each rank, ``words`` the
-        bitmap of ranks in use in words of 64 bits, and ``top`` the bitmap of
+        bitmap of ranks in use in words of 256 bits, and ``top`` the bitmap of
         words in use. An entry whose parts were merged meanwhile is skipped
-        when its turn comes.
+        when its turn comes, and the rest are left when no pair has a rank.
         """
         rank_of = self.ranks.get
         whole = rank_of(data)
         if whole is not None:
             return (whole,)
         end = len(data)
-        after = list(range(1, end + 1))  # start of the next part; 0 where a part was merged away
+        after = list(range(1, end + 1))  # start of the next part
         before = list(range(-1, end))
+        # Rank of each part joined with the next; None if they have none, or the part is gone.
+        joined = [rank_of(data[at : at + 2]) for at in range(end - 1)]
+        joined.append(None)
         buckets: dict[int, list[int]] = {}
         words: dict[int, int] = {}
-        top = 0
-        waiting = zip(map(rank_of, map(data.__getitem__, map(slice, range(end - 1), range(2, end + 1)))), range(end - 1))
+        top = ranked = 0
+        waiting = enumerate(joined)
         while True:
-            for rank, at in waiting:
+            for at, rank in waiting:
                 if rank is None:
                     continue
+                ranked += 1
                 if rank in buckets:
                     heappush(buckets[rank], at)
                     continue
                 buckets[rank] = [at]
-                word = rank >> 6
+                word = rank >> 8
                 if word in words:
-                    words[word] |= 1 << (rank & 63)
+                    words[word] |= 1 << (rank & 255)
                 else:
-                    words[word] = 1 << (rank & 63)
+                    words[word] = 1 << (rank & 255)
                     top |= 1 << word
-            if not top:
+            if not ranked:
                 break
             word = (top & -top).bit_length() - 1
             bits = words[word]
-            rank = word << 6 | (bits & -bits).bit_length() - 1
+            rank = word << 8 | (bits & -bits).bit_length() - 1
             bucket = buckets[rank]
             if len(bucket) > 1:
                 at = heappop(bucket)
@@ -149,18 +153,22 @@ class ByteBpe:
                     del words[word]
                     top ^= 1 << word
             waiting = ()
-            middle = after[at]
-            if not middle or middle == end:
+            if joined[at] != rank:
                 continue
+            middle = after[at]
             stop = after[middle]
-            if rank_of(data[at:stop]) != rank:
-                continue
-            after[at], after[middle], before[stop] = stop, 0, at
+            ranked -= 1 if joined[middle] is None else 2
+            joined[middle] = None
+            after[at], before[stop] = stop, at
+            new = joined[at] = rank_of(data[at : after[stop]]) if stop < end else None
             left = before[at]
-            waiting = (
-                (rank_of(data[at : after[stop]]) if stop < end else None, at),
-                (rank_of(data[left:stop]) if left >= 0 else None, left),
-            )
+            if left >= 0:
+                if joined[left] is not None:
+                    ranked -= 1
+                joined[left] = rank_of(data[left:stop])
+                waiting = ((at, new), (left, joined[left]))
+            elif new is not None:
+                waiting = ((at, new),)
         ids, at = [], 0
         while at < end:
             stop = after[at]
