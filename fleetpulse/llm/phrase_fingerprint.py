@@ -24,7 +24,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +66,38 @@ class PhraseParse:
 
     def fingerprint(self, data: bytes) -> str:
         """The smallest phrase hashes in order, 8 hexadecimal digits each."""
-        ends = self.ends
-        hashed = np.fromiter(
-            (xxhash.xxh3_64_intdigest(data[a:b]) >> 32 for a, b in zip(ends, ends[1:], strict=False)), np.uint32, len(ends) - 1
-        )
+        hashed = phrase_hashes(data, np.array(self.ends))
         return np.unique(hashed)[:KEPT_HASHES].astype(">u4").tobytes().hex()
 
 
+def phrase_hashes(data: bytes, ends: np.ndarray) -> np.ndarray:
+    """32-bit hashes of the pieces of ``data`` between ``ends``, the same for equal pieces anywhere.
+
+    A running sum of bytes times powers of an odd base gives every piece as a
+    difference, which the inverse power moves to the front.
+    """
+    powers, inverses = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((np.frombuffer(data, np.uint8) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    pieces = (sums[ends[1:]] - sums[ends[:-1]]) * inverses[ends[:-1]]
+    pieces ^= pieces >> np.uint64(32)
+    return (pieces * np.uint64(BASE) >> np.uint64(32)).astype(np.uint32)
+
+
+BASE = 0x9E3779B97F4A7C15
+_TABLES = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of ``BASE`` and of its inverse modulo 2**64, at least ``size`` + 1 of each."""
+    if len(_TABLES[0]) <= size:
+        for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
+            factors = np.full(2 * size + 1, base, np.uint64)
+            factors[0] = 1
+            _TABLES[i] = np.cumprod(factors, dtype=np.uint64)
+    return _TABLES
+
+
 def likeness(a: str, b: str) -> float:
     """Share of common phrases of two texts, estimated from their fingerprints."""
     if a == b:
