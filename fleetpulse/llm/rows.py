@@ -21,6 +21,7 @@ SLICE_ROWS = 128
 def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Apply ``function`` to the rows of each partition; ``schema`` (DDL) describes the tuples it yields.
 
+    Arrays of int arrive as numpy arrays, other values as Python's own.
     Only the columns of ``df`` are sent to Python, so select the needed ones
     first. An empty partition calls the function with an empty iterator.
     """
@@ -30,7 +31,7 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
+                yield from zip(*map(_values, part.columns), strict=True)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -45,6 +46,12 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     return df.mapInArrow(run, schema)
 
 
+def _values(column: pa.Array) -> list:
+    if column.type == pa.list_(pa.int32()):
+        return list(column.to_numpy(zero_copy_only=False))
+    return column.to_pylist()
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows, strict=True)
     return pa.RecordBatch.from_arrays(
