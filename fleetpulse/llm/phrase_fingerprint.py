@@ -34,33 +34,34 @@ KEPT_HASHES = 64
 
 
 class PhraseParse:
-    """The phrases of a text, which can be taken back to an earlier point and go on with another ending."""
+    """The phrases of a text, which can be taken back to an earlier point and go on with another ending.
+
+    A phrase is an earlier one and one more byte. ``phrases`` maps the number of
+    the earlier one, times 256, plus that byte, to the new number times 256.
+    """
 
     def __init__(self) -> None:
-        self.root: dict[int, dict] = {}
-        self.node = self.root
-        self.grown: list[tuple[dict, int]] = []
+        self.phrases: dict[int, int] = {}
+        self.node = 0
         self.ends: list[int] = [0]
 
     def extend(self, data: bytes, start: int) -> None:
         """Go on with ``data[start:]``; what comes before ``start`` has been parsed."""
-        root, node, grown, ends = self.root, self.node, self.grown, self.ends
+        phrases, node, ends = self.phrases, self.node, self.ends
+        longer = phrases.get
         for end, byte in enumerate(memoryview(data)[start:], start + 1):
-            below = node.get(byte)
-            if below is None:
-                node[byte] = {}
-                grown.append((node, byte))
+            phrase = node | byte
+            node = longer(phrase)
+            if node is None:
+                phrases[phrase] = len(ends) << 8
                 ends.append(end)
-                node = root
-            else:
-                node = below
+                node = 0
         self.node = node
 
-    def rewind(self, phrases: int, node: dict) -> None:
+    def rewind(self, phrases: int, node: int) -> None:
         """Forget all but the first ``phrases`` phrases; ``node`` is where the parse stood."""
-        while len(self.grown) > phrases:
-            parent, byte = self.grown.pop()
-            del parent[byte]
+        while len(self.phrases) > phrases:
+            self.phrases.popitem()
         del self.ends[phrases + 1 :]
         self.node = node
 
@@ -179,7 +180,7 @@ def compare_with_successors(docs: DataFrame) -> DataFrame:
                 cut = len(text) - len(text) // 4
                 parse = PhraseParse()
                 parse.extend(text[:cut].encode("utf-8", "surrogatepass"), 0)
-                phrases, node = len(parse.grown), parse.node
+                phrases, node = len(parse.phrases), parse.node
                 parse.extend(data, len(text[:cut].encode("utf-8", "surrogatepass")))
                 own = parse.fingerprint(data)
                 if held is not None:
