@@ -174,7 +174,7 @@ class ByteBpe:
             sizes.append(len(parts) - before)
         self._learn(list(islice(self.numbers, len(self.known.lengths), None)))
         found = self.known.regrouped(np.frombuffer(parts, np.int64), np.array(sizes, np.int64))
-        return np.split(found.values, found.starts[1:])
+        return np.split(found.values, found.starts[1:])[: len(sizes)]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return self.tokens.joined(ids).tobytes()

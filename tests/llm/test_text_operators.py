@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 import tiktoken
@@ -40,6 +41,20 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(docs, empty):
     assert byte_bpe.token_digests(empty, ranks).count() == 0
 
 
+def test_words_merged_together_get_the_ids_of_the_library():
+    ranks = byte_bpe.read_ranks()
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Made up: few different parts, so that pairs repeat and overlap inside words and spaces meet.
+    draw = random.Random(1)
+    parts = ["a", "b", "aa", " ", "  ", "\n", "'s", "é", "日", "1", "23", "...", "the", "ing", "\t", "😀", "==", "A", "\x85"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 300))) for _ in range(2000)]
+    coder = byte_bpe.ByteBpe(ranks)
+    for some in (texts[:1000], [], texts[500:]):
+        found = coder.encode(some)
+        assert [ids.tolist() for ids in found] == [library.encode_ordinary(text) for text in some]
+        assert [coder.decode(ids).decode() for ids in found] == some
+
+
 def test_piece_counts_equal_the_library(docs, empty):
     pieces = piece_counts.read_pieces()
     entries = [("<unk>", -1.0), *[(f"<0x{i:02X}>", -1.0) for i in range(256)], *pieces.items()]
