@@ -1,33 +1,33 @@
 """Language-model scores from a weighted backoff automaton.
 
-Words are counted over all training documents, and so are pairs and triples of
-frequent words. The n-grams become the states of an automaton: a state has an
-arc for every word that was seen often enough after it, and a failure arc, with
-a weight, to the state that remembers one word less. One pass from left to right
-through a text carries the state along and adds up log10 probabilities.
-
-What every task holds is bounded by shares, whatever the corpus size: words
-that make up at least a millionth of all tokens (at most a million words) and
-n-grams as frequent. All other words keep their exact counts too, in a table
-that grows with the corpus, and are matched to the documents that use them by a
-join. No count is dropped: only arcs for rare n-grams are left out, and the
-failure weights give their probability back to the shorter context.
+All words, pairs and triples of the training documents are counted, and every
+count is used. They form an automaton: a word or a pair is a state, with an arc
+for every word seen after it, and a failure arc to the state that remembers one
+word less. A failure arc weighs ``k / (n + k)`` for a state seen ``n`` times, and
+an arc adds to what the failure arc gives the share ``m / (n + k)`` of a word
+seen ``m`` times after the state. So probabilities after a state add up to one.
+
+No task holds the automaton. Documents are taken together in chunks, and each
+chunk sends its distinct n-grams to where they are counted and gets the counts
+over the whole corpus back. An n-gram that every text uses moves once per chunk.
 
 A text is its words in lower case (A-Z), then one end token. Null text is empty
-text: just the end. Words are told apart by 64-bit hashes. Repeated rows are
-scored each for itself. With no training text, every token is unknown, with
-probability 1.
+text: just the end. Words and n-grams are told apart by 62-bit hashes. Repeated
+rows are scored each for itself. With no training text, every token is unknown,
+with probability 1.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.labels import in_fold
@@ -35,239 +35,216 @@ from fleetpulse.llm.rows import lower_words, map_rows
 from fleetpulse.llm.tables import stored
 
 FOLDS = 10
-# Least share of all training tokens: of words that every task holds, of words that may stand in n-grams, of n-grams.
-SHARED_WORDS = 1e-6
-FREQUENT_WORDS = 2e-4
-KEPT_NGRAMS = 1e-6
-NGRAM_DISCOUNT = 0.5
+# Occurrences that the shorter context's opinion is worth.
+PRIOR_WEIGHT = 2.0
 # Added to every count in the plain unigram score.
 BASE_ADDED = 0.1
-# Tokens counted together before their counts leave a task.
-COUNTED_TOGETHER = 1_000_000
+# Tokens of a chunk; a longer document is a chunk by itself.
+CHUNK_TOKENS = 1_000_000
+# N-grams are dealt by ranges of their hashes: this many at least, and one more for so many tokens.
+LEAST_RANGES = 256
+TOKENS_PER_RANGE = 2_000_000
 # No word contains a line feed, so this stands for the end of a text.
 END = xxhash.xxh3_64_intdigest(b"\n")
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def token_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the text's tokens, the end included."""
     tokens = lower_words(text)
     hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    return np.append(hashed, np.uint64(END)).view(np.int64)
-
+    return np.append(hashed, np.uint64(END))
 
-def _counted(arrays: Iterator[np.ndarray]) -> Iterator[tuple[int, int]]:
-    held, size = [], 0
-    for array in arrays:
-        held.append(array)
-        size += len(array)
-        if size >= COUNTED_TOGETHER:
-            yield from zip(*(x.tolist() for x in np.unique(np.concatenate(held), return_counts=True)), strict=True)
-            held, size = [], 0
-    if held:
-        yield from zip(*(x.tolist() for x in np.unique(np.concatenate(held), return_counts=True)), strict=True)
 
+def packed(array: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones, and so on, compressed."""
+    raw = array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``token`` and its count ``n`` over all of ``docs``."""
-
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _counted(token_hashes(text) for (text,) in rows)
 
-    return map_rows(docs.select("text"), run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def ngram_counts(docs: DataFrame, frequent: np.ndarray, least: float) -> DataFrame:
-    """Pairs and triples of ``frequent`` words (sorted hashes) seen at least ``least`` times.
+def ngram_keys(tokens: np.ndarray) -> np.ndarray:
+    """Three rows: keys of the word, the pair and the triple that end at each token, 0 where a text has none.
 
-    ``ngram`` is a number with the words' positions in ``frequent``, from 1, as
-    digits to the base of their number plus one.
+    The last two bits of a key are the number of its words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
-    def numbered(text: str | None) -> np.ndarray:
-        words, tokens = shared.value, token_hashes(text)
-        base = len(words) + 1
-        at = np.searchsorted(words, tokens)
-        ids = np.where(words[np.minimum(at, base - 2)] == tokens, at + 1, 0)
-        pairs = np.where((ids[:-1] > 0) & (ids[1:] > 0), ids[:-1] * base + ids[1:], 0)
-        triples = np.where((pairs[:-1] > 0) & (pairs[1:] > 0), pairs[:-1] * base + ids[2:], 0)
-        return np.concatenate([pairs[pairs > 0], triples[triples > 0]])
-
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _counted(numbered(text) for (text,) in rows) if len(shared.value) else iter(())
-
-    counted = map_rows(docs.select("text"), run, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= max(2.0, least))
-
-
-class Unigrams(NamedTuple):
+    keys = np.zeros((3, len(tokens)), np.uint64)
+    keys[0] = tokens
+    inside = tokens != np.uint64(END)
+    for row, shorter in ((1, tokens), (2, keys[1])):
+        mixed = shorter[:-1] * _MIX + tokens[1:]
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= _MIX
+        keys[row, 1:] = mixed ^ (mixed >> np.uint64(29))
+    keys = keys & ~np.uint64(3) | np.array([[1], [2], [3]], np.uint64)
+    keys[1:, :1] = 0
+    keys[2, 1:2] = 0
+    keys[1:, 1:][:, ~inside[:-1]] = 0
+    keys[2, 2:][~inside[:-2]] = 0
+    return keys
+
+
+def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, where each run of equal ones starts in it, and the distinct keys."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return order, starts, ordered[starts]
+
+
+class Totals(NamedTuple):
     """Totals of the training tokens, and the part of a count that is set aside for unknown words."""
 
     tokens: int
     distinct: int
     discount: float
 
-    def log_probability(self, n: np.ndarray) -> np.ndarray:
-        """log10 probability of words counted ``n`` times; all unknown words together are one."""
+    def probability(self, n: np.ndarray) -> np.ndarray:
+        """Probability of words counted ``n`` times; all unknown words together are one."""
         if not self.tokens:
-            return np.zeros(len(n))
-        return np.log10(np.where(n > 0, n - self.discount, self.discount * self.distinct) / self.tokens)
+            return np.ones(len(n))
+        return np.where(n > 0, n - self.discount, self.discount * self.distinct) / self.tokens
 
     def base_log(self, n: np.ndarray) -> np.ndarray:
         return np.log10((n + BASE_ADDED) / (self.tokens + BASE_ADDED * (self.distinct + 1)))
 
 
-class Automaton:
-    """States, arcs and failure arcs; state 0 remembers nothing.
+def chunked(docs: DataFrame) -> DataFrame:
+    """Documents taken together: ``chunk``, ``ids``, ``held_out``, their ``sizes`` in tokens, and the tokens.
 
-    Words are numbered from 1 in ``words`` (sorted hashes); 0 is any other word,
-    whose own probability is added elsewhere.
+    Tokens are positions (``places``) in the chunk's distinct ``words``.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, totals: Unigrams, ngrams: dict[tuple[int, ...], int]) -> None:
-        self.words, self.counts, self.totals = words, counts, totals
-        self.single = [0.0, *totals.log_probability(counts).tolist()]
-        self.base = np.append(0.0, totals.base_log(counts))
-        histories = sorted({gram[:-1] for gram in ngrams}, key=lambda h: (len(h), h))
-        self.state = {(): 0} | {history: i for i, history in enumerate(histories, 1)}
-        self.fail = [0] * len(self.state)
-        self.weight = [0.0] * len(self.state)
-        self.arcs: list[dict[int, tuple[float, int]]] = [{} for _ in self.state]
-        after: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-        for gram, n in ngrams.items():
-            after.setdefault(gram[:-1], []).append((gram[-1], n))
-        for history in histories:
-            at = self.state[history]
-            self.fail[at] = self.state.get(history[1:], 0)
-            seen = int(counts[history[0] - 1]) if len(history) == 1 else ngrams[history]
-            left = shorter = 1.0
-            for word, n in after[history]:
-                p = (n - NGRAM_DISCOUNT) / seen
-                left -= p
-                shorter -= 10 ** self.step(self.fail[at], word)[0]
-                self.arcs[at][word] = (math.log10(p), self._longest((*history, word)))
-            self.weight[at] = math.log10(max(left, 1e-9) / max(shorter, 1e-9))
-        # States that remember one word, by that word.
-        self.begins = {history[0]: at for history, at in self.state.items() if len(history) == 1}
-
-    def _longest(self, history: tuple[int, ...]) -> int:
-        history = history[-2:]
-        while history not in self.state:
-            history = history[1:]
-        return self.state[history]
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """log10 probability of ``word`` (without the word's own part for word 0), and the state after it."""
-        total = 0.0
-        while state:
-            arc = self.arcs[state].get(word)
-            if arc is not None:
-                return total + arc[0], arc[1]
-            total += self.weight[state]
-            state = self.fail[state]
-        return total + self.single[word], self.state.get((word,), 0)
-
-    def read(self, text: str | None) -> tuple[int, int, float, float, list[int], list[int]]:
-        """Tokens, known tokens, base score and score of a text without its other words, and those with their numbers."""
-        tokens = token_hashes(text)
-        size = len(self.words)
-        at = np.searchsorted(self.words, tokens)
-        ids = np.where(self.words[np.minimum(at, size - 1)] == tokens, at + 1, 0) if size else np.zeros(len(tokens), np.int64)
-        others, times = np.unique(tokens[ids == 0], return_counts=True)
-        arcs, single, begins, step = self.arcs, self.single, self.begins, self.step
-        total, state = 0.0, 0
-        for word in ids.tolist():
-            if state:
-                arc = arcs[state].get(word)
-                gained, state = arc if arc is not None else step(state, word)
-                total += gained
-            else:
-                total += single[word]
-                state = begins.get(word, 0)
-        return len(tokens), int((ids > 0).sum()), float(self.base[ids].sum()), total, others.tolist(), times.tolist()
-
-
-def train(docs: DataFrame) -> tuple[DataFrame, Automaton]:
-    """The counts of all words of ``docs``, and the automaton built from the frequent ones."""
-    counts = stored(word_counts(docs))
-    row = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-    tokens, distinct, once, twice = row
-    totals = Unigrams(tokens, distinct, min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5)
-    shared = counts.where(F.col("n") >= SHARED_WORDS * tokens).toPandas().sort_values("token")
-    words, n = shared["token"].to_numpy(np.int64), shared["n"].to_numpy(np.int64)
-    frequent = words[n >= max(2, FREQUENT_WORDS * tokens)]
-    place = {i: int(at) + 1 for i, at in enumerate(np.searchsorted(words, frequent), 1)}
-    base, ngrams = len(frequent) + 1, {}
-    for ngram, times in ngram_counts(docs, frequent, KEPT_NGRAMS * tokens).collect():
-        digits = []
-        while ngram:
-            ngram, digit = divmod(ngram, base)
-            digits.append(place[digit])
-        ngrams[tuple(reversed(digits))] = times
-    return counts, Automaton(words, n, totals, ngrams)
-
-
-def score_texts(docs: DataFrame, counts: DataFrame, automaton: Automaton) -> DataFrame:
-    """Per row of ``docs``: its ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
-
-    Words that the automaton does not hold are rare, so the join that brings
-    their counts has no busy keys.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
-    totals = automaton.totals
+    def chunk(held: list[tuple]) -> tuple:
+        ids, folds, tokens = zip(*held, strict=True)
+        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        sizes = np.array([len(t) for t in tokens])
+        return list(ids), list(folds), int(sizes.sum()), packed(sizes), packed(words), packed(places.astype(np.uint32))
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            yield doc_id, *shared.value.read(text)
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    read = map_rows(
-        docs.select("doc_id", "text"),
+        held, size = [], 0
+        for doc_id, fold, text in rows:
+            tokens = token_hashes(text)
+            if held and size + len(tokens) > CHUNK_TOKENS:
+                yield chunk(held)
+                held, size = [], 0
+            held.append((doc_id, fold, tokens))
+            size += len(tokens)
+        if held:
+            yield chunk(held)
+
+    made = map_rows(
+        docs.select("doc_id", in_fold(FOLDS).alias("held_out"), "text"),
         run,
-        f"doc_id {kind}, n_tokens long, known long, base double, passed double, others array<long>, times array<long>",
-    )
-    read = stored(read.withColumn("row", F.monotonically_increasing_id()))
-    used = read.select("row", F.explode(F.arrays_zip("others", "times")).alias("o")).select("row", F.col("o.others").alias("token"), "o.times")
-    n = F.coalesce("n", F.lit(0))
-    if totals.tokens:
-        own = F.log10(F.when(n > 0, n - totals.discount).otherwise(totals.discount * totals.distinct) / totals.tokens)
-    else:
-        own = F.lit(0.0)
-    base = F.log10((n + BASE_ADDED) / (totals.tokens + BASE_ADDED * (totals.distinct + 1)))
-    rare = counts.where(F.col("n") < max(SHARED_WORDS * totals.tokens, 0))
-    added = (
-        used.join(rare, "token", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
-            F.sum(F.col("times") * base).alias("more_base"),
-            F.sum(F.col("times") * own).alias("more"),
-        )
+        f"ids array<{docs.schema['doc_id'].dataType.simpleString()}>, held_out array<boolean>, n_tokens long, "
+        "sizes binary, words binary, places binary",
+        rows_together=1,
     )
+    return stored(made.withColumn("chunk", F.monotonically_increasing_id()))
+
 
-    def plus(part: str, more: str) -> Column:
-        return F.col(part) + F.coalesce(F.col(more), F.lit(0))
+def corpus_counts(chunks: DataFrame) -> DataFrame:
+    """Per chunk and range of hashes, the training ``counts`` of the chunk's distinct n-grams in order of their keys.
 
-    return read.join(added, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        plus("known", "more_known").alias("n_known"),
-        plus("base", "more_base").alias("base_score"),
-        plus("passed", "more").alias("score"),
+    ``tokens``, ``distinct``, ``once`` and ``twice`` add up to the number of
+    training tokens, and of words seen at all, once and twice.
+    """
+    tokens = chunks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    ranges = max(LEAST_RANGES, tokens // TOKENS_PER_RANGE)
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
+
+    def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for chunk, held_out, sizes, words, places in rows:
+            keys = ngram_keys(unpacked(words, np.uint64)[unpacked(places, np.uint32)])
+            trained = np.repeat(~np.array(held_out), unpacked(sizes, np.int64))
+            order, starts, distinct = equal_runs(keys.ravel())
+            times = np.add.reduceat((trained & (keys > 0)).ravel()[order], starts, dtype=np.uint32)
+            cuts = [0, *np.searchsorted(distinct, bounds).tolist(), len(distinct)]
+            for number, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                if a < b:
+                    yield number, chunk, packed(np.diff(distinct[a:b], prepend=np.uint64(0))), packed(times[a:b])
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for number, members in groupby(rows, itemgetter(0)):
+            chunks, keys, times = [], [], []
+            for _, chunk, steps, seen in members:
+                chunks.append(chunk)
+                keys.append(np.cumsum(unpacked(steps, np.uint64), dtype=np.uint64))
+                times.append(unpacked(seen, np.uint32))
+            order, starts, distinct = equal_runs(np.concatenate(keys))
+            n = np.add.reduceat(np.concatenate(times)[order], starts, dtype=np.int64)
+            counts = np.empty(len(order), np.int64)
+            counts[order] = np.repeat(n, np.diff(starts, append=len(order)))
+            words = n[distinct & np.uint64(3) == 1]
+            totals = [int(x) for x in (words.sum(), (words > 0).sum(), (words == 1).sum(), (words == 2).sum())]
+            for chunk, part in zip(chunks, np.split(counts, np.cumsum([len(k) for k in keys])[:-1]), strict=True):
+                yield chunk, number, packed(part), *totals
+                totals = [0] * 4
+
+    dealt = map_rows(
+        chunks.select("chunk", "held_out", "sizes", "words", "places"), deal, "range int, chunk long, steps binary, times binary"
+    )
+    return stored(
+        map_rows(
+            dealt.repartition("range").sortWithinPartitions("range"),
+            count,
+            "chunk long, range int, counts binary, tokens long, distinct long, once long, twice long",
+        )
     )
 
 
 def score_held_out(docs: DataFrame) -> DataFrame:
-    """Scores of all documents, from a model of those that are not held out."""
-    counts, automaton = train(docs.where(~in_fold(FOLDS)))
-    return score_texts(docs, counts, automaton).select(
-        "doc_id",
-        in_fold(FOLDS).alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(automaton.totals.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
+    """Scores of all documents, from a model of those that are not held out.
+
+    Per row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
+    ``base_score`` (single words only) and ``score``, both sums of log10 probabilities.
+    """
+    chunks = chunked(docs)
+    counted = corpus_counts(chunks)
+    sums = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "once", "twice")]).first()
+    tokens, distinct, once, twice = sums
+    totals = Totals(tokens, distinct, min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5)
+
+    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, members in groupby(rows, itemgetter(0)):
+            _, _, _, ids, held_out, sizes, words, places = next(members)
+            counts = np.concatenate([unpacked(row[2], np.int64) for row in members])
+            hashed, sizes = unpacked(words, np.uint64)[unpacked(places, np.uint32)], unpacked(sizes, np.int64)
+            n = _spread(ngram_keys(hashed), counts)
+            starts = np.cumsum(sizes) - sizes
+            logs = np.log10(_probabilities(n, hashed != np.uint64(END), totals))
+            known, base, total = (np.add.reduceat(x, starts).tolist() for x in ((n[0] > 0).astype(int), totals.base_log(n[0]), logs))
+            yield from zip(ids, held_out, sizes.tolist(), known, [tokens] * len(ids), base, total, strict=True)
+
+    texts = ("ids", "held_out", "sizes", "words", "places")
+    parts = chunks.select("chunk", F.lit(-1).alias("range"), F.lit(None).cast("binary").alias("counts"), *texts).unionByName(
+        counted.select("chunk", "range", "counts"), allowMissingColumns=True
+    )
+    return map_rows(
+        parts.repartition("chunk").sortWithinPartitions("chunk", "range"),
+        score,
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+        "base_score double, score double",
     )
+
+
+def _spread(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of every key, from ``counts`` of the distinct ones in order."""
+    order, starts, _ = equal_runs(keys.ravel())
+    n = np.empty(keys.size, np.int64)
+    n[order] = np.repeat(counts, np.diff(starts, append=keys.size))
+    return n.reshape(keys.shape)
+
+
+def _probabilities(n: np.ndarray, inside: np.ndarray, totals: Totals) -> np.ndarray:
+    """Probability of each token after the two before it; ``n`` counts the word, pair and triple that end there."""
+    p = totals.probability(n[0])
+    for longer, state in ((n[1], n[0]), (n[2], n[1])):
+        # No state remembers the end of another text.
+        seen = np.append(0, np.where(inside[:-1], state[:-1], 0))
+        p = (longer + PRIOR_WEIGHT * p) / (seen + PRIOR_WEIGHT)
+    return p

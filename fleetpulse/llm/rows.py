@@ -18,12 +18,15 @@ from pyspark.sql.types import StructType
 SLICE_ROWS = 128
 
 
-def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, rows_together: int = SLICE_ROWS
+) -> DataFrame:
     """Apply ``function`` to the rows of each partition; ``schema`` (DDL) describes the tuples it yields.
 
     Arrays of int arrive as numpy arrays, other values as Python's own.
     Only the columns of ``df`` are sent to Python, so select the needed ones
     first. An empty partition calls the function with an empty iterator.
+    ``rows_together`` result rows leave in one batch; large rows need fewer.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -37,7 +40,7 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
         held: list[tuple] = []
         for row in function(tuples(batches)):
             held.append(row)
-            if len(held) >= SLICE_ROWS:
+            if len(held) >= rows_together:
                 yield _batch(held, arrow)
                 held = []
         if held:

@@ -66,7 +66,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {found[i] for i in range(100, 401)} == {100} and {found[i] for i in range(10, 40)} == {7}
 
 
-def test_language_model_scores(spark):
+def plain_probability(grams, discount, before, word):
+    """Probability of ``word`` after the words ``before`` it, from counts of all n-grams up to three words."""
+    words = {g: n for g, n in grams.items() if len(g) == 1}
+    n = words.get((word,), 0)
+    p = (n - discount if n else discount * len(words)) / sum(words.values())
+    for size in range(1, min(len(before), 2) + 1):
+        state = tuple(before[-size:])
+        p = (grams[(*state, word)] + 2 * p) / (grams[state] + 2)
+    return p
+
+
+def test_language_model_scores(spark, monkeypatch):
     rng = random.Random(3)
     texts = [" ".join(rng.choice("The cat sat on a mat and ran off".split()) for _ in range(rng.randrange(30))) for _ in range(60)]
     texts += [None, "", "unseen Words only", "cat cat"]
@@ -75,6 +86,11 @@ def test_language_model_scores(spark):
     trained = [i for i in [*range(len(texts)), 0] if zlib.crc32(str(i).encode()) % 10]
     counts = Counter(w for i in trained for w in tokens[i])
     total = sum(counts.values())
+    grams = Counter(tuple(tokens[i][at : at + n]) for i in trained for n in (1, 2, 3) for at in range(len(tokens[i]) - n + 1))
+    once, twice = (sum(n == times for n in counts.values()) for times in (1, 2))
+    discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
+    for before in ([], ["the"], ["cat", "sat"], ["mat", "unseen"], ["never", "cat"]):
+        assert math.isclose(sum(plain_probability(grams, discount, before, w) for w in [*counts, None]), 1, rel_tol=1e-9)
     found = backoff_lm.score_held_out(docs).collect()
     assert len(found) == len(texts) + 1
     for row in found:
@@ -82,14 +98,22 @@ def test_language_model_scores(spark):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
         assert math.isclose(row.base_score, base, rel_tol=1e-9, abs_tol=1e-9)
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
-    _, model = backoff_lm.train(docs.where(~in_fold(10)))
-    unknown = 1 - sum(10**x for x in model.single[1:])
-    for state in range(len(model.state)):
-        known = sum(10 ** model.step(state, w)[0] for w in range(1, len(model.words) + 1))
-        assert math.isclose(known + unknown * 10 ** model.step(state, 0)[0], 1, rel_tol=1e-6)
+        score = sum(math.log10(plain_probability(grams, discount, words[:i], w)) for i, w in enumerate(words))
+        assert math.isclose(row.score, score, rel_tol=1e-9, abs_tol=1e-9)
+    monkeypatch.setattr(backoff_lm, "CHUNK_TOKENS", 40)  # many chunks
+    again = backoff_lm.score_held_out(docs).collect()
+    assert all(math.isclose(a.score, b.score, rel_tol=1e-9) for a, b in zip(sorted(found), sorted(again), strict=True))
     assert backoff_lm.score_held_out(docs.limit(0)).count() == 0
 
 
+def test_language_model_knows_pairs_of_rare_words(spark):
+    rows = [(i, "a b c d e f g h i j " * 100) for i in range(30)] + [(i, "northern lights") for i in range(100, 104)]
+    new = next(i for i in range(200, 300) if zlib.crc32(str(i).encode()) % 10 == 0)  # held out
+    docs = spark.createDataFrame([*rows, (new, "lights northern")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in backoff_lm.score_held_out(docs).collect()}
+    assert score[100] > score[new] + 1
+
+
 def plain_targets(sizes):
     """Share by weight; hold sources at three times their size; share again what is left."""
     names = sorted((s for s in sizes if s is not None), key=str) + [None] * (None in sizes)
