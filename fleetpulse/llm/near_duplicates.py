@@ -1,15 +1,17 @@
 """Near-duplicate documents by MinHash with tensored banding, confirmed on whole shingle sets.
 
 Two documents are linked if their sets of five-word shingles overlap by at
-least 85 % (size of the intersection over that of the union).
+least a given percentage, 80 by default (size of the intersection over that of
+the union).
 
 1. Each document's shingles are hashed, and their set digested. Documents with
    equal sets form a class, of which one document goes on.
 2. Tensored banding: two small collections of MinHash bands are made, and every
    band of the first is combined with every band of the second into a table
-   key. 8 and 8 bands of 2 minima give 64 keys of 4 minima from 32 minima
-   instead of 256. Sets with an overlap of 85 % share no key once in about
-   14,000 pairs, and less often the more alike they are.
+   key. 10 and 10 bands of 2 minima give 100 keys of 4 minima from 40 minima
+   instead of 400. There are as many bands as it takes for sets that just
+   overlap enough to share no key less than once in 10,000 pairs; the more
+   alike sets are, the less often that happens.
 3. Documents sharing keys, directly or through others, form a group. Whole
    shingle sets are sent to their group and compared exactly. A group too large
    for one task is cut into blocks, and every two blocks meet in one task, so
@@ -24,6 +26,7 @@ class, and each copy of the smallest id is kept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -39,9 +42,10 @@ from fleetpulse.llm.tables import stored
 from fleetpulse.operators.vehicles import hot_splits, join_per_vehicle
 
 SHINGLE_WORDS = 5
-LEAST_PERCENT = 85
-BANDS = 8
+LEAST_PERCENT = 80
 MINIMA_PER_BAND = 2
+# Most pairs of the least overlap that may share no table key.
+MISSED_PAIRS = 1e-4
 # Most documents, and most shingles, of a group that one task compares.
 BLOCK_DOCUMENTS = 1_500
 BLOCK_SHINGLES = 4_000_000
@@ -50,10 +54,19 @@ BROADCAST_IDS = 2_000_000
 
 _random = np.random.default_rng(20_240_304)
 _MIX = _random.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-_MINIMA = _random.integers(1, 1 << 63, (2 * BANDS * MINIMA_PER_BAND, 1), dtype=np.uint64) | np.uint64(1)
 _JOIN = _random.integers(1, 1 << 63, MINIMA_PER_BAND, dtype=np.uint64) | np.uint64(1)
 
 
+def minima_factors(percent: int) -> np.ndarray:
+    """One random factor for each minimum of the two collections of bands that find overlaps of ``percent``."""
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    unlike = 1 - (percent / 100) ** MINIMA_PER_BAND
+    bands = math.ceil(math.log(MISSED_PAIRS / 2) / math.log(unlike)) if unlike else 1
+    random = np.random.default_rng(20_240_305)
+    return random.integers(1, 1 << 63, (2 * bands * MINIMA_PER_BAND, 1), dtype=np.uint64) | np.uint64(1)
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's shingles."""
     tokens = lower_words(text)
@@ -69,24 +82,25 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(joined * _MIX[0])
 
 
-def band_hashes(shingles: np.ndarray) -> tuple[list[int], list[int]]:
+def band_hashes(shingles: np.ndarray, factors: np.ndarray) -> tuple[list[int], list[int]]:
     """The bands of the two collections; each band joins ``MINIMA_PER_BAND`` minima."""
-    minima = np.full(len(_MINIMA), np.iinfo(np.uint64).max, np.uint64)
+    minima = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
-        mixed = shingles[start : start + 4096] * _MINIMA
+        mixed = shingles[start : start + 4096] * factors
         mixed ^= mixed >> np.uint64(29)
         minima = np.minimum(minima, mixed.min(axis=1))
     bands = (minima.reshape(-1, MINIMA_PER_BAND) * _JOIN).sum(axis=1, dtype=np.uint64).view(np.int64).tolist()
-    return bands[:BANDS], bands[BANDS:]
+    return bands[: len(bands) // 2], bands[len(bands) // 2 :]
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
     """Per document: ``n_shingles``, digest of the set, and its two collections of bands."""
+    factors = minima_factors(percent)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             shingles = shingle_set(text)
-            left, right = band_hashes(shingles) if len(shingles) else ([], [])
+            left, right = band_hashes(shingles, factors) if len(shingles) else ([], [])
             yield doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), left, right
 
     return map_rows(
@@ -107,8 +121,8 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
     return components(members.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
 
 
-def exact_links(ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that join the documents as all links of at least ``LEAST_PERCENT`` would.
+def exact_links(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that join the documents as all links of at least ``percent`` would.
 
     Documents come in order of size. A linked pair must share one of the rarest
     shingles of each, so only documents listed under those are looked at, and
@@ -128,16 +142,16 @@ def exact_links(ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, i
     sets = [np.sort(ranked[end - size : end]) for end, size in zip(ends, lengths, strict=True)]
     for i, tokens in enumerate(sets):
         size = len(tokens)
-        rarest = tokens[: size - -(-LEAST_PERCENT * size // 100) + 1].tolist()
+        rarest = tokens[: size - -(-percent * size // 100) + 1].tolist()
         near = [listed[t] for t in rarest if t in listed]
         if near:
             others = np.unique(np.concatenate([np.array(x) for x in near]))
-            others = others[(label[others] != label[i]) & (100 * lengths[others] >= LEAST_PERCENT * size)]
+            others = others[(label[others] != label[i]) & (100 * lengths[others] >= percent * size)]
             marked[tokens] = True
             for j in others.tolist():
                 if label[j] != label[i]:
                     common = int(np.count_nonzero(marked[sets[j]]))
-                    if 100 * common >= LEAST_PERCENT * (size + int(lengths[j]) - common):
+                    if 100 * common >= percent * (size + int(lengths[j]) - common):
                         label[label == label[j]] = label[i]
                         yield ids[i], ids[j]
             marked[tokens] = False
@@ -145,7 +159,7 @@ def exact_links(ids: list[int], sets: list[np.ndarray]) -> Iterator[tuple[int, i
             listed.setdefault(t, []).append(i)
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` within candidate groups, from the whole shingle sets of their documents."""
     members = groups.join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(
@@ -170,7 +184,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame) -> Dat
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, members in groupby(rows, itemgetter(0, 1, 2)):
             found = {row[3]: np.frombuffer(row[4], np.uint64) for row in members}
-            yield from exact_links(list(found), list(found.values()))
+            yield from exact_links(list(found), list(found.values()), percent)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id")
     shingled = map_rows(
@@ -185,9 +199,9 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame) -> Dat
     return map_rows(dealt, compare, "a long, b long")
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``."""
-    signed = stored(signatures(docs))
+def near_duplicate_components(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``; overlaps of ``percent`` link."""
+    signed = stored(signatures(docs, percent))
     classes = stored(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
@@ -200,7 +214,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         )
     )
     groups = stored(candidate_groups(classes))
-    linked = components(confirmed_links(docs, groups, classes))
+    linked = components(confirmed_links(docs, groups, classes, percent))
     joined = classes.join(linked, classes["doc_id"] == linked["node"], "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -215,8 +229,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     return placed.unionByName(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """The rows of ``docs`` whose document is the first of its component."""
-    dropped = stored(near_duplicate_components(docs).where(~F.col("kept")).select("doc_id").distinct())
+    dropped = stored(near_duplicate_components(docs, percent).where(~F.col("kept")).select("doc_id").distinct())
     dropped = F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

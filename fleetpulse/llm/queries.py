@@ -40,8 +40,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near copies that each document belongs to, and whether it is the one to keep."""
-    return near_duplicates.near_duplicate_components(_table(spark, data_dir, "documents"))
+    """The group of near copies (85 % alike) that each document belongs to, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_components(_table(spark, data_dir, "documents"), percent=85)
 
 
 def piece_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def near_copies():
     return [*texts, "a b", "A B", "a b c", "", None, " \n", texts[0].upper()]
 
 
-def plain_components(texts):
+def plain_components(texts, percent):
     sets = []
     for text in texts:
         words = (text or "").lower().split()
@@ -32,7 +32,7 @@ def plain_components(texts):
     label = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     return [(len(s), x) for s, x in zip(sets, label, strict=True)]
@@ -41,16 +41,23 @@ def plain_components(texts):
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     texts = near_copies()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, kept string")
-    want = plain_components(texts)
-    for block in (1500, 3):  # one task for a group, and many blocks
+    for block, percent in ((1500, 85), (3, 85), (1500, 80)):  # one task for a group, and many blocks
         monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
-        found = near_duplicates.near_duplicate_components(docs).orderBy("doc_id").collect()
-        assert [(r.n_shingles, r.component_id) for r in found] == want
+        found = near_duplicates.near_duplicate_components(docs, percent).orderBy("doc_id").collect()
+        assert [(r.n_shingles, r.component_id) for r in found] == plain_components(texts, percent)
         assert all(r.kept == (r.doc_id == r.component_id) for r in found)
     left = near_duplicates.without_near_duplicates(docs)
     assert left.columns == docs.columns and left.count() == sum(r.kept for r in found)
 
 
+def test_copies_that_are_four_fifths_alike_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]
+    changed = [*words[:50], "new", *words[51:90], "other", *words[91:]]  # 90 of 110 shingles are common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect()] == [1]
+    assert near_duplicates.without_near_duplicates(docs, percent=85).count() == 2
+
+
 def test_near_duplicates_of_nothing_and_of_rows_without_ids(spark):
     rows = [(None, "a b c"), (None, None), (3, "a b c"), (3, "a b c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
