@@ -150,8 +150,9 @@ def compare_with_successors(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("key"), "doc_id", "text")
     ranges = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     shares = [i / ranges for i in range(ranges)]
-    found = texts.agg(F.percentile_approx("key", shares, 100 * ranges), F.min("key")).first()
-    firsts = sorted({*(found[0] or []), found[1]} - {None}) or [0]
+    # Quantiles are rounded, so they only cut; each range's first id comes from the table.
+    cuts = sorted(set(texts.agg(F.percentile_approx("key", shares, 100 * ranges)).first()[0] or [0]))
+    firsts = sorted(row[1] for row in texts.groupBy(_range_of(F.col("key"), cuts)).agg(F.min("key")).collect()) or [0]
     number = _range_of(F.col("key"), firsts)
     before = F.when(F.col("key").isin(firsts), F.struct(F.pmod(number - 1, F.lit(len(firsts))).alias("range"), F.lit(True).alias("borrowed")))
     dealt = (

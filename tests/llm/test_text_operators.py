@@ -80,6 +80,16 @@ def test_fingerprints_tell_an_edit_from_the_next_document(docs, empty):
     assert phrase_fingerprint.compare_with_successors(empty).count() == 0
 
 
+def test_fingerprints_of_documents_with_large_ids(spark):
+    ids = [(1 << 60) + 1_000_003 * i for i in range(-20, 40)] + [(1 << 63) - 1, 1 - (1 << 63)]
+    rows = spark.createDataFrame([(i, f"text {i} " * 9) for i in ids], "doc_id long, text string")
+    found = {r.doc_id: r for r in phrase_fingerprint.compare_with_successors(rows).collect()}
+    assert sorted(found) == sorted(ids)
+    prints = [found[i].fingerprint for i in sorted(ids)]
+    for i, own, after in zip(sorted(ids), prints, [*prints[1:], prints[0]], strict=True):
+        assert found[i].near_next == phrase_fingerprint.likeness(own, after)
+
+
 def test_notices_are_found_in_any_case_and_with_a_word_missing(spark, empty):
     apache = license_scan.NOTICES["Apache-2.0"]
     texts = [
