@@ -3,7 +3,10 @@
 Labelled page outcomes (good or poor) are counted per host. Few outcomes say
 little about a host, so its rate of good pages is shrunk towards that of its
 registered domain, which is shrunk towards that of its suffix, which is shrunk
-towards the whole table's. Each step is a beta-binomial posterior whose prior
+towards the whole table's. A level counts only outcomes that the level below it
+does not, so none is counted twice. Suffixes are those of the public suffix list
+(publicsuffix.org), which lies beside this module; an address of numbers is its
+own domain and suffix. Each step is a beta-binomial posterior whose prior
 is worth a number of outcomes estimated from how much the children of a level
 differ. A host is blocked when even the upper bound of its posterior rate is
 below the threshold, so hosts that are merely unknown stay.
@@ -15,8 +18,9 @@ reputation like any other host. An empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import stored
@@ -76,9 +80,53 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     return counted.select("host", good.cast("int").alias("good"))
 
 
-def _shrunk(children: DataFrame, level: str, above: str) -> Column:
-    """Posterior mean of ``level``, whose prior mean is the column ``above``; adds up to a beta prior of that weight."""
-    return (F.col(f"{level}_good") + F.col("prior_weight") * F.col(above)) / (F.col(f"{level}_n") + F.col("prior_weight"))
+def public_suffixes(spark: SparkSession) -> DataFrame:
+    """Rules of the public suffix list: ``ending`` of a host, ``labels`` of its suffix, and whether it is an ``exception``.
+
+    ``*.ck`` gives hosts under ck a suffix of two labels, and ``!www.ck`` takes one host out again.
+    """
+    rules = set()
+    for line in (Path(__file__).parent / "public_suffix_list.dat").read_text("utf-8").splitlines():
+        if line and not line.startswith("//"):
+            rule = line.split()[0]
+            rules |= {rule, ".".join(x if x.isascii() else "xn--" + x.encode("punycode").decode() for x in rule.split("."))}
+    rule = F.col("rule")
+    labels = F.size(F.split(rule, r"\."))
+    return spark.range(1).select(F.explode(F.split(F.lit(" ".join(sorted(rules))), " ")).alias("rule")).select(
+        F.regexp_replace(rule, r"^(\*\.|!)", "").alias("ending"),
+        F.when(rule.startswith("!"), labels - 1).otherwise(labels).alias("labels"),
+        rule.startswith("!").alias("exception"),
+    )
+
+
+def with_domains(hosts: DataFrame) -> DataFrame:
+    """``hosts`` with the public ``suffix`` of each distinct ``host``, and its registered ``domain``: one label more."""
+    name = F.regexp_replace("host", r":\d*$", "")
+    parts = F.split(name, r"\.")
+    endings = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, -n, n), "."))
+    found = (
+        hosts.select("host", F.size(parts).alias("size"), F.explode(endings).alias("ending"))
+        .join(F.broadcast(public_suffixes(hosts.sparkSession)), "ending")
+        .where("labels <= size")
+        .groupBy("host")
+        .agg(F.max(F.struct("exception", "labels")).alias("rule"))
+    )
+    whole = name.rlike(r"^[\d.]+$|^\[")
+    labels = F.when(whole, F.size(parts)).otherwise(F.coalesce("rule.labels", F.lit(1)))
+
+    def last(n: Column) -> Column:
+        n = F.least(n, F.size(parts))
+        return F.array_join(F.slice(parts, -n, n), ".")
+
+    return hosts.join(found, "host", "left").select(*hosts.columns, last(labels).alias("suffix"), last(labels + 1).alias("domain"))
+
+
+def _shrunk(level: str, above: str, below: str | None = None) -> Column:
+    """Posterior mean of ``level`` without the outcomes of ``below``; its prior has the column ``above`` as mean."""
+    good, n = F.col(f"{level}_good"), F.col(f"{level}_n")
+    if below:
+        good, n = good - F.col(f"{below}_good"), n - F.col(f"{below}_n")
+    return (good + F.col("prior_weight") * F.col(above)) / (n + F.col("prior_weight"))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
@@ -91,11 +139,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.groupBy("host").agg(
         F.count("good").alias("host_n"), F.coalesce(F.sum("good"), F.lit(0)).alias("host_good"), F.count(F.lit(1)).alias("_rows")
     )
-    parts = F.split("host", r"\.")
-    hosts = stored(
-        hosts.withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 2, F.lit(1)), 3), "."))
-        .withColumn("suffix", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), "."))
-    )
+    hosts = stored(with_domains(stored(hosts)))
     domains = hosts.groupBy("domain").agg(F.sum("host_n").alias("domain_n"), F.sum("host_good").alias("domain_good"))
     suffixes = hosts.groupBy("suffix").agg(F.sum("host_n").alias("suffix_n"), F.sum("host_good").alias("suffix_good"))
     # Method of moments over hosts: how far their rates spread beyond chance gives the weight of the prior.
@@ -114,9 +158,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     levels = (
         hosts.join(domains, "domain").join(suffixes, "suffix").withColumn("whole", mean).withColumn("prior_weight", weight)
     )
-    levels = levels.withColumn("suffix_rate", _shrunk(levels, "suffix", "whole"))
-    levels = levels.withColumn("domain_rate", _shrunk(levels, "domain", "suffix_rate"))
-    levels = levels.withColumn("rate", _shrunk(levels, "host", "domain_rate"))
+    levels = levels.withColumn("suffix_rate", _shrunk("suffix", "whole", "domain"))
+    levels = levels.withColumn("domain_rate", _shrunk("domain", "suffix_rate", "host"))
+    levels = levels.withColumn("rate", _shrunk("host", "domain_rate"))
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("host_n") + F.col("prior_weight") + 1))
     return levels.select(
         "host", "_rows", F.col("host_n").alias("n"), F.col("host_good").alias("good"), "rate", deviation.alias("deviation")

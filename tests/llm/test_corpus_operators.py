@@ -180,3 +180,19 @@ def test_url_rules_and_reputation(spark):
     odd = spark.createDataFrame([(1, None, None), (2, "http://a.b/", "")], "page_id long, url string, html string")
     assert url_reputation.judge_urls(odd, url_reputation.page_outcomes(odd)).count() == 2
     assert url_reputation.judge_urls(odd.limit(0), url_reputation.page_outcomes(odd.limit(0))).count() == 0
+
+
+def test_domains_and_suffixes_of_hosts(spark):
+    want = {
+        "foo.com": ("foo.com", "com"), "a.b.foo.com:80": ("foo.com", "com"), "news.foo.co.uk": ("foo.co.uk", "co.uk"), "com": ("com", "com"),
+        "a.b.c.ck": ("b.c.ck", "c.ck"), "x.www.ck": ("www.ck", "ck"), "10.0.0.1": ("10.0.0.1", "10.0.0.1"), "": ("", ""), "a.unlisted": ("a.unlisted", "unlisted"),
+    }
+    hosts = spark.createDataFrame([(h,) for h in want], "host string")
+    assert {r.host: (r.domain, r.suffix) for r in url_reputation.with_domains(hosts).collect()} == want
+
+
+def test_few_outcomes_of_a_host_count_once(spark):
+    # Hosts differ little, so three poor pages are not enough to tell a poor host.
+    outcomes = [(f"h{i}.com", int(j > 0)) for i in range(100) for j in range(10)] + [("few.com", 0)] * 3
+    found = {r.host: r for r in url_reputation.host_reputation(spark.createDataFrame(outcomes, "host string, good int")).collect()}
+    assert found["few.com"].rate > 0.85 and found["few.com"].n == 3
