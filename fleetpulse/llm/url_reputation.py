@@ -177,11 +177,13 @@ def judge_urls(
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, and the host's posterior ``rate`` and bound.
 
     Pages meet their host's reputation in a join that spreads a busy host's
-    pages over several tasks.
+    pages over several tasks. Hosts without outcomes get the reputation that
+    their domain and suffix suggest.
     """
-    reputation = stored(host_reputation(outcomes))
     url = F.col("url")
     parts = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"))
+    unlabelled = parts.select("host", F.lit(None).cast("int").alias("good"))
+    reputation = stored(host_reputation(outcomes.select("host", "good").unionByName(unlabelled)))
     judged = join_per_vehicle(
         parts.withColumn("_spread", F.xxhash64("page_id", "path")),
         reputation.drop("_rows"),

@@ -196,3 +196,10 @@ def test_few_outcomes_of_a_host_count_once(spark):
     outcomes = [(f"h{i}.com", int(j > 0)) for i in range(100) for j in range(10)] + [("few.com", 0)] * 3
     found = {r.host: r for r in url_reputation.host_reputation(spark.createDataFrame(outcomes, "host string, good int")).collect()}
     assert found["few.com"].rate > 0.85 and found["few.com"].n == 3
+
+
+def test_pages_of_hosts_without_outcomes_stay(spark):
+    pages = spark.createDataFrame([(1, "http://new.net/a"), (2, "http://x.com/de/a"), (3, "http://seen.net/")], "page_id long, url string")
+    for outcomes in ([], [("seen.net", 1)]):
+        found = url_reputation.judge_urls(pages, spark.createDataFrame(outcomes, "host string, good int")).collect()
+        assert {r.page_id: r.verdict for r in found} == {1: "allow", 2: "block", 3: "allow"}
