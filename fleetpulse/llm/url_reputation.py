@@ -153,7 +153,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     chance = mean * (1 - mean)
     excess = (F.col("between") - F.col("hosts") * chance) / F.greatest(F.col("n") - F.col("hosts"), F.lit(1))
     weight = spread.select(
-        F.greatest(F.lit(1.0), F.least(F.lit(100.0), F.coalesce(chance / F.greatest(excess, F.lit(1e-6)) - 1, F.lit(1.0))))
+        F.greatest(F.lit(1.0), F.least(F.lit(100.0), F.when(F.col("hosts") > 0, chance / F.greatest(excess, F.lit(1e-6)) - 1).otherwise(1.0)))
     ).scalar()
     levels = (
         hosts.join(domains, "domain").join(suffixes, "suffix").withColumn("whole", mean).withColumn("prior_weight", weight)
