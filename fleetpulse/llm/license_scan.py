@@ -15,11 +15,17 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from fleetpulse.llm.rows import map_rows
 
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
 # Notices by license, as they are customarily worded.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -31,6 +37,52 @@ NOTICES = {
         "documentation files, to deal in the Software without restriction"
     ),
     "all-rights-reserved": "All rights reserved.",
+    "BSD-permission": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met"
+    ),
+    "BSD-3-Clause": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission"
+    ),
+    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0-header": (
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with "
+        "the License. You may obtain a copy of the License at"
+    ),
+    "GPL-2.0-header": _GNU_HEADER.format("", "2"),
+    "GPL-3.0-header": _GNU_HEADER.format("", "3"),
+    "LGPL-2.1-header": _GNU_HEADER.format("Lesser ", "2.1"),
+    "LGPL-3.0-header": _GNU_HEADER.format("Lesser ", "3"),
+    "AGPL-3.0-header": _GNU_HEADER.format("Affero ", "3"),
+}
+# Full texts, by license.
+NOTICES |= {f"{path.stem}-text": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+# What tells a license from its relatives, by the start of a notice's name: each phrase must stand unbroken in the passage.
+TELLING = {
+    "AGPL-3.0": ("GNU Affero General Public License", "version 3"),
+    "Apache-2.0": ("Apache License", "version 2.0"),
+    "BSD-3-Clause": ("endorse or promote products",),
+    "BSD-permission": ("redistribution and use",),
+    "CC-BY-4.0": ("CC BY 4.0",),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
+    "CC0-1.0": ("CC0 1.0",),
+    "GPL-2.0": ("GNU General Public License", "version 2"),
+    "GPL-3.0": ("GNU General Public License", "version 3"),
+    "ISC": ("with or without fee",),
+    "LGPL-2.1": ("GNU Lesser General Public License", "version 2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "version 3"),
+    "MIT": ("MIT License",),
+    "MIT-permission": ("deal in the software",),
+    "MPL-2.0": ("Mozilla Public License", "2.0"),
 }
 LEAST_COVERAGE = 0.8
 # Words foreign to a notice that may stand between two of its words.
@@ -99,15 +151,30 @@ def _passages(words: Sequence[bytes], notice: Sequence[bytes]) -> Iterator[tuple
         last = i
 
 
+@cache
+def telling_phrases(name: str) -> list[bytes]:
+    """Phrases that a passage must hold to count as the notice ``name``, as plain words between spaces."""
+    start = max((s for s in TELLING if name == s or name in (f"{s}-header", f"{s}-text")), key=len, default=None)
+    return [b" %s " % b" ".join(plain_words(phrase)) for phrase in TELLING.get(start, ())]
+
+
 def notices_in(text: str | None, notices: Mapping[str, Sequence[bytes]]) -> Iterator[tuple[str, float, int]]:
     """License, coverage and word position of every notice that the text covers well enough."""
     words = plain_words(text)
-    present = set(words)
+    present, joined = set(words), b" %s " % b" ".join(words)
     for license_name, notice in notices.items():
         allowed = (1 - LEAST_COVERAGE) * len(notice)
-        if len(set(notice) - present) > allowed:
+        telling = telling_phrases(license_name)
+        if len(words) < len(notice) - allowed or len(set(notice) - present) > allowed or any(p not in joined for p in telling):
             continue
-        best = max(((aligned_words(words[a:b], notice) / len(notice), -a) for a, b in _passages(words, notice)), default=(0, 0))
+        best = max(
+            (
+                (aligned_words(words[a:b], notice) / len(notice), -a)
+                for a, b in _passages(words, notice)
+                if all(p in b" %s " % b" ".join(words[a:b]) for p in telling)
+            ),
+            default=(0, 0),
+        )
         if best[0] >= LEAST_COVERAGE:
             yield license_name, best[0], -best[1]
 

@@ -140,3 +140,16 @@ def test_held_out_documents_are_classified_and_clean_ones_kept(spark, data_root)
     judged = decision_list.judge_documents(docs, labels).join(labels, "doc_id").where("NOT base_failed")
     assert judged.where("quality = 1").agg(F.avg(F.col("kept").cast("int"))).first()[0] >= 0.97
     assert judged.where("quality = 0").agg(F.avg(F.col("kept").cast("int"))).first()[0] <= 0.2
+
+
+def test_related_licenses_are_told_apart():
+    notices = {name: license_scan.plain_words(text) for name, text in license_scan.NOTICES.items()}
+
+    def found(text):
+        return {name for name, _, _ in license_scan.notices_in(text, notices)}
+
+    assert found("Licensed under CC BY 4.0.") == {"CC-BY-4.0"}
+    assert found("This work is licensed under the GNU General Public License, version 2.") == {"GPL-2.0"}
+    for name, text in license_scan.NOTICES.items():
+        assert name in found(f"Some words before. {text} And some after."), name
+    assert found(license_scan.NOTICES["GPL-3.0-header"]) == {"GPL-3.0-header"}
