@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.llm import (
     backoff_lm,
     byte_bpe,
+    centroid_clusters,
     decision_list,
+    exact_copies,
+    fill_middle,
     license_scan,
     near_duplicates,
     phrase_fingerprint,
@@ -77,3 +80,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier score of every document, learned from labelled documents not held out."""
     return quality_classifier.quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every document to learn filling gaps from, restore it, and digest both."""
+    return fill_middle.rewrite_digests(_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all embeddings by exact k-means, with each vector's distance and the clusters' inertia."""
+    return centroid_clusters.centroid_clusters(_table(spark, data_dir, "embeddings"))
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and whether it is the one to keep."""
+    return exact_copies.exact_copies(_table(spark, data_dir, "documents"))
