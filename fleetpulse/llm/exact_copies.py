@@ -48,7 +48,7 @@ def _text() -> Column:
 
 def slot(key: Column, bits: int) -> Column:
     """The leading ``bits`` of a hash, as a number."""
-    return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long")
+    return F.shiftrightunsigned(key, 64 - bits)
 
 
 def directory(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> dict[int, DataFrame]:
@@ -56,7 +56,7 @@ def directory(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> dict[int
 
     ``keys`` has each hash once, as ``key``.
     """
-    bits = (keys.count() // bucket_entries).bit_length()
+    bits = max(1, (keys.count() // bucket_entries).bit_length())
     unplaced, buckets = keys, {}
     while True:
         sized = stored(unplaced.groupBy(slot(F.col("key"), bits).alias("slot")).agg(F.count(F.lit(1)).alias("n")))
@@ -72,8 +72,8 @@ def with_buckets(entries: DataFrame, buckets: dict[int, DataFrame]) -> DataFrame
     """``entries`` with the ``bucket`` that holds each: the leading bits of its hash, as text."""
     placed = []
     for bits, slots in buckets.items():
-        name = F.lpad(F.bin("slot"), bits, "0") if bits else F.lit("")
-        placed.append(entries.join(_small(slots), slot(F.col("key"), bits) == F.col("slot")).withColumn("bucket", name).drop("slot"))
+        held = entries.join(_small(slots), slot(F.col("key"), bits) == F.col("slot"))
+        placed.append(held.withColumn("bucket", F.lpad(F.bin("slot"), bits, "0")).drop("slot"))
     return reduce(DataFrame.union, placed)
 
 
