@@ -27,6 +27,8 @@ from fleetpulse.schema import (
 _OBJECT_START = r"^[ \t\r\n]*\{"
 # Wire time stamps: exactly four-digit year and two-digit other parts.
 _WIRE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Finds each number outside of strings, with what stands before it.
+_NUMBERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Largest magnitude of epoch milliseconds that fits a Spark timestamp.
 _MAX_EPOCH_MILLIS = 9_223_372_036_854_775
@@ -174,13 +176,14 @@ def _text_from(name: str, node: Column, kind: Column) -> Column:
 
     A JSON string gives its exact text, a JSON null the text ``'null'`` and an
     object or array the empty string. A number or boolean gives its JSON text,
-    taken from the payload, because a Variant keeps a number's value only.
+    taken from the payload, because a Variant keeps a number's value only. There
+    numbers are put in quotes first, so that ``33.50`` and ``1e2`` stay as they are.
     """
     return (
         F.when(kind == "STRING", F.try_variant_get(node, "$", "string"))
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-        .otherwise(F.get_json_object(F.col("_json"), f"$.{name}"))
+        .otherwise(F.get_json_object(F.regexp_replace(F.col("_json"), _NUMBERS, '$1"$2"'), f"$.{name}"))
     )
 
 

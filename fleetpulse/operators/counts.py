@@ -12,12 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.ranges import RANGES, as_list, with_range
 from fleetpulse.schema import PAIR_KEYS, WINDOW_LENGTH
 from fleetpulse.session import materialize
 
-# Number of seq ranges one (route, type) pair is split into for running counts.
-RUNNING_BUCKETS = 256
-
 
 def route_type_pairs(vehicles: DataFrame, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
     """Each vehicle as its (route, type) pair with ``n = 1``; pairs are not merged."""
@@ -73,39 +71,36 @@ def _with_null_safe_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 def running_traffic(
     vehicles: DataFrame,
     keys: Sequence[str] = PAIR_KEYS,
-    order_by: str = "seq",
+    order_by: str | Sequence[str] = "seq",
     start: DataFrame | None = None,
-    buckets: int = RUNNING_BUCKETS,
+    ranges: int = RANGES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The running count of each (route, type) pair, one row per vehicle: ``seq``, keys, ``vehicle_count``.
+    """The running count of each (route, type) pair, one row per vehicle.
 
-    Within a pair, ordered by ``order_by``, counts run 1, 2, 3, ... A plain
-    running window over the pair would put all vehicles of a busy pair in one
-    task. Instead ``order_by`` is cut into ``buckets`` equal ranges; vehicles
-    are numbered within (pair, range), which spreads a busy pair over many
-    tasks, and each range adds the sizes of the pair's earlier ranges, taken
-    from a small (pairs x ranges) table of counts.
+    Columns: ``order_by``, the keys, those named in ``carry``, and
+    ``vehicle_count``. Within a pair, in the order of ``order_by``, counts run
+    1, 2, 3, ... A plain running window over the pair would put all vehicles of a
+    busy pair in one task. Instead the vehicles are cut into ``ranges`` of equal
+    size and numbered within (pair, range), which spreads a busy pair over many
+    tasks. Each range adds the sizes of the pair's earlier ranges, taken from a
+    small (pairs x ranges) table of counts.
 
     ``start`` optionally gives counts already reached (keys and
     ``vehicle_count``), for continuing a running count over a new batch.
 
-    The narrow input (keys and ``order_by``) is read three times (range
-    bounds, range sizes, numbering), so it is computed once into the shared
-    checkpoint folder first; this runs a job when the function is called.
+    The narrow input is read three times (range bounds, range sizes, numbering),
+    so it is computed once into the shared checkpoint folder first; this runs a
+    job when the function is called.
     """
-    keys = list(keys)
-    base = materialize(vehicles.select(*keys, order_by))
-    bounds = base.agg(F.struct(F.min(order_by).alias("lo"), F.max(order_by).alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
-    width = F.greatest((hi - lo + F.lit(1)) / F.lit(buckets), F.lit(1.0))
-    bucketed, surrogate = _with_null_safe_keys(
-        base.withColumn("_bucket", F.floor((F.col(order_by) - lo) / width).cast("long")), keys
-    )
-    part = [*surrogate, "_bucket"]
-    ranked = bucketed.withColumn("_rank", F.row_number().over(Window.partitionBy(*part).orderBy(order_by)))
-
-    sizes = bucketed.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*surrogate).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    keys, order = list(keys), as_list(order_by)
+    base = materialize(vehicles.select(*keys, *order, *carry))
+    ranged, surrogate = _with_null_safe_keys(with_range(base, order, ranges), keys)
+    part = [*surrogate, "_range"]
+    ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+
+    sizes = ranged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*surrogate).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     if start is not None:
         prior, prior_keys = _with_null_safe_keys(start.select(*keys, F.col("vehicle_count").alias("_prior")), keys)
@@ -114,7 +109,7 @@ def running_traffic(
         )
     counted = ranked.join(offsets.select(*part, "_offset"), part, "inner")
     return counted.select(
-        order_by, *keys, (F.col("_rank") + F.col("_offset")).cast("long").alias("vehicle_count")
+        *order, *keys, *carry, (F.col("_rank") + F.col("_offset")).cast("long").alias("vehicle_count")
     )
 
 

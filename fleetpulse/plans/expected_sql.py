@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the stored tables, registered as
 views under their own names (``vehicle_messages``, ``vehicle_ms_messages``,
-``vehicle_history``). The SQL restates the parsing and counting rules
+``vehicle_history``, ``vehicle_partition_messages``). The SQL restates the parsing and counting rules
 independently of the Spark code: JSON types are read with DuckDB's JSON
 functions and first sightings with ``QUALIFY row_number()``. Times are
 returned as UTC timestamps without a zone.
@@ -47,8 +47,11 @@ def _millis_time(node: str) -> str:
     return f"CASE WHEN json_type({node}) IN ('BIGINT', 'UBIGINT') THEN epoch_ms(CAST({node} AS BIGINT)) END"
 
 
-def _parsed(table: str, time_rule: str) -> str:
-    """CTEs ``parsed`` (every message, with ``error``) and ``valid`` over a raw topic table."""
+def _parsed(table: str, time_rule: str, place: str = "seq, ") -> str:
+    """CTEs ``parsed`` (every message, with ``error``) and ``valid`` over a raw topic table.
+
+    ``place`` names the columns that place a message, beside its arrival time.
+    """
     time_of = _text_time if time_rule == "text" else _millis_time
     nodes = ",\n    ".join(f"CASE WHEN is_obj THEN json_extract(value, '$.{f}') END AS n_{f}" for f in _FIELDS)
     typed = ",\n    ".join(
@@ -60,7 +63,7 @@ def _parsed(table: str, time_rule: str) -> str:
     out = ", ".join(f"CASE WHEN error IS NULL THEN t_{f} END AS \"{f}\"" for f in _FIELDS)
     return f"""
 raw AS (
-  SELECT value, seq, arrival_ts AT TIME ZONE 'UTC' AS arrival_ts FROM {table}
+  SELECT value, {place}arrival_ts AT TIME ZONE 'UTC' AS arrival_ts FROM {table}
 ), objects AS (
   SELECT *, coalesce(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT'
       AND len(json_keys(value)) = len(list_distinct(json_keys(value))) END, false) AS is_obj
@@ -78,9 +81,9 @@ raw AS (
       WHEN t_timestamp IS NULL THEN 'bad_timestamp' END AS error
   FROM typed
 ), parsed AS (
-  SELECT {out}, seq, arrival_ts, error FROM checked
+  SELECT {out}, {place}arrival_ts, error FROM checked
 ), valid AS (
-  SELECT {_COLUMNS} FROM parsed WHERE error IS NULL
+  SELECT * EXCLUDE (error) FROM parsed WHERE error IS NULL
 )"""
 
 
@@ -258,3 +261,35 @@ changes AS (
   FROM history
 )
 SELECT seq, changed FROM changes WHERE len(changed) > 0"""
+
+PARTITIONED_TRAFFIC = f"""WITH {_parsed("vehicle_partition_messages", "text", "partition, seq, ")},
+firsts AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY vehicleId ORDER BY arrival_ts, partition, seq) = 1
+)
+SELECT vehicleId, routeId, vehicleType, partition, seq, arrival_ts,
+       time_bucket(INTERVAL '30 seconds', arrival_ts) AS window_start,
+       row_number() OVER (PARTITION BY routeId, vehicleType ORDER BY arrival_ts, partition, seq) AS vehicle_count
+FROM firsts"""
+EVENT_WINDOW_RELEASE = f"""WITH {_MS},
+released AS (
+  SELECT time_bucket(INTERVAL '30 seconds', "timestamp") AS window_start,
+         time_bucket(INTERVAL '30 seconds', "timestamp") + INTERVAL '30 seconds' AS window_end, *
+  FROM valid
+)
+SELECT * FROM released WHERE window_end <= (SELECT max("timestamp") FROM valid)"""
+_MARKED = """
+marked AS (
+  SELECT *, time_bucket(INTERVAL '30 seconds', "timestamp") AS window_start,
+         max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS watermark
+  FROM firsts
+)"""
+WINDOW_TRAFFIC_LATE = f"""WITH {_LIVE}, {_FIRSTS}, {_MARKED}
+SELECT vehicleId, routeId, vehicleType, seq, arrival_ts, "timestamp", watermark, window_start,
+       window_start + INTERVAL '30 seconds' <= watermark AS dropped
+FROM marked WHERE "timestamp" < watermark"""
+WINDOW_TRAFFIC_EVENT_TIME_IN_TIME = f"""WITH {_LIVE}, {_FIRSTS}, {_MARKED}
+SELECT window_start, window_start + INTERVAL '30 seconds' AS window_end, routeId, vehicleType, count(*) AS vehicle_count
+FROM marked WHERE watermark IS NULL OR window_start + INTERVAL '30 seconds' > watermark GROUP BY ALL"""
+FLEET_STATUS = f"""WITH {_LIVE}, {_HISTORY}
+SELECT * FROM (SELECT {_COLUMNS} FROM history UNION ALL SELECT {_COLUMNS} FROM valid)
+QUALIFY row_number() OVER (PARTITION BY vehicleId ORDER BY "timestamp" DESC NULLS LAST, seq DESC) = 1"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import counts, quality, register, telemetry, vehicles
+from fleetpulse.operators import counts, landing, register, status, telemetry, vehicles
 from fleetpulse.schema import TELEMETRY_SCHEMA
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources import tables, topic
@@ -25,14 +25,14 @@ PUBLISH_PARTS = 4
 def run_traffic_backfill(raw: DataFrame, out_dir: str) -> DataFrame:
     """The whole traffic job as one batch over stored messages.
 
-    Writes ``quarantine`` (unusable messages), ``vehicles`` (first records),
-    ``totals`` and ``windows`` below ``out_dir``. First records are written
-    once and both counts read them back, so the per-vehicle exchange runs a
-    single time.
+    Writes ``messages`` (all messages parsed, the unusable ones apart), ``vehicles``
+    (first records), ``totals`` and ``windows`` below ``out_dir``. Messages are
+    parsed once. First records are written once and both counts read them back,
+    so the per-vehicle exchange runs a single time.
     """
     spark = raw.sparkSession
-    quality.parse_error_quarantine(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    firsts = vehicles.unique_vehicles(telemetry.valid_telemetry(telemetry.telemetry_parse(raw)))
+    landing.write_landed(landing.landed(raw), f"{out_dir}/messages")
+    firsts = vehicles.unique_vehicles(landing.read_usable(spark, f"{out_dir}/messages"))
     firsts.write.mode("overwrite").parquet(f"{out_dir}/vehicles")
     staged = spark.read.schema(TELEMETRY_SCHEMA).parquet(f"{out_dir}/vehicles")
     counts.total_traffic(staged).write.mode("overwrite").parquet(f"{out_dir}/totals")
@@ -47,14 +47,14 @@ def vehicle_traffic_backfill(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def run_ingest(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Land raw messages as a typed table (``telemetry``) and a ``quarantine`` beside it.
+    """Land raw messages in ``out_dir/messages``: typed telemetry, and the unusable messages in a quarantine apart.
 
-    Both outputs are overwritten, so running again on the same input leaves
-    them unchanged.
+    Each payload is parsed once. The table is overwritten, so running again on
+    the same input leaves it unchanged. Returns the typed telemetry; read the
+    quarantine with :func:`fleetpulse.operators.landing.read_quarantine`.
     """
-    telemetry.valid_telemetry(telemetry.telemetry_parse(raw)).write.mode("overwrite").parquet(f"{out_dir}/telemetry")
-    quality.parse_error_quarantine(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return tables.read_telemetry(raw.sparkSession, f"{out_dir}/telemetry")
+    landing.write_landed(landing.landed(raw), f"{out_dir}/messages")
+    return landing.read_usable(raw.sparkSession, f"{out_dir}/messages")
 
 
 def telemetry_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,19 +74,18 @@ def run_publish_job(spark: SparkSession, records: DataFrame, out_dir: str, parts
     """Publish typed telemetry to the message folder ``out_dir/topic`` in ``seq`` order.
 
     The records are cut into consecutive ``seq`` ranges, and each range is
-    sorted and written by many tasks. The cuts, and a mark for each finished
-    range, are kept below ``out_dir``: a run after a stop skips finished ranges
-    and writes an unfinished one anew, so no message is missing or there twice.
+    sorted and written by many tasks. The cuts are kept below ``out_dir``. A run
+    after a stop skips each range whose messages are all there, and writes any
+    other one anew, so no message is missing or published twice.
     """
     if not tables.exists(spark, f"{out_dir}/cuts"):
         cuts = [(n, lo, hi) for n, (lo, hi) in enumerate(seq_ranges(records, parts))]
         spark.createDataFrame(cuts, "part int, lo long, hi long").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/cuts")
     for part, lo, hi in spark.read.parquet(f"{out_dir}/cuts").orderBy("part").collect():
-        if tables.exists(spark, f"{out_dir}/done/part={part:05d}"):
+        chunk, part_dir = in_range(records, lo, hi), f"{out_dir}/topic/part={part:05d}"
+        if tables.exists(spark, part_dir) and spark.read.parquet(part_dir).count() == chunk.count():
             continue
-        chunk = in_range(records, lo, hi).orderBy("seq")
-        topic.telemetry_publish(chunk, f"{out_dir}/topic/part={part:05d}", mode="overwrite")
-        spark.createDataFrame([(lo, hi)], "lo long, hi long").write.mode("overwrite").parquet(f"{out_dir}/done/part={part:05d}")
+        topic.telemetry_publish(chunk.orderBy("seq"), part_dir, mode="overwrite")
     return topic.telemetry_source(spark, f"{out_dir}/topic")
 
 
@@ -105,8 +104,8 @@ def history_replay_total_traffic(spark: SparkSession, data_dir: str, out_dir: st
     return counts.total_traffic(firsts)
 
 
-def seq_ranges(df: DataFrame, parts: int) -> list[tuple[int | None, int | None]]:
-    """Split ``seq`` into ``parts`` consecutive half-open ranges of about equal row counts.
+def seq_ranges(df: DataFrame, parts: int, column: str = "seq") -> list[tuple[int | None, int | None]]:
+    """Split ``seq``, or another whole number, into ``parts`` consecutive half-open ranges of about equal row counts.
 
     Only ``parts - 1`` approximate quantiles reach the driver. The first range
     is open below and the last open above, so together they cover every row.
@@ -114,18 +113,18 @@ def seq_ranges(df: DataFrame, parts: int) -> list[tuple[int | None, int | None]]
     if parts <= 1:
         return [(None, None)]
     probabilities = [i / parts for i in range(1, parts)]
-    cuts = df.select(F.percentile_approx("seq", probabilities, 10_000).alias("q")).first()["q"] or []
+    cuts = df.select(F.percentile_approx(column, probabilities, 10_000).alias("q")).first()["q"] or []
     bounds = sorted(set(int(c) for c in cuts if c is not None))
     edges: list[int | None] = [None, *bounds, None]
     return list(zip(edges[:-1], edges[1:]))
 
 
-def in_range(df: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-    """Rows with ``lo <= seq < hi`` (an open end is unbounded); pushed down to the scan."""
+def in_range(df: DataFrame, lo: int | None, hi: int | None, column: str = "seq") -> DataFrame:
+    """Rows with ``lo <= column < hi`` (an open end is unbounded); pushed down to the scan."""
     if lo is not None:
-        df = df.where(F.col("seq") >= F.lit(lo))
+        df = df.where(F.col(column) >= F.lit(lo))
     if hi is not None:
-        df = df.where(F.col("seq") < F.lit(hi))
+        df = df.where(F.col(column) < F.lit(hi))
     return df
 
 
@@ -154,3 +153,12 @@ def total_traffic_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     run_register_upsert(spark, tables.history(spark, data_dir), tables.messages(spark, data_dir), out_dir)
     return register.read_totals(spark, out_dir)
 
+
+def fleet_status_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored table of each vehicle's newest reading, seeded from history and updated from the live topic."""
+    path = f"{out_dir or new_work_dir(spark, 'fleet-status')}/status"
+    status.merge_readings(tables.history(spark, data_dir), path)
+    raw = tables.messages(spark, data_dir)
+    for lo, hi in seq_ranges(raw, UPSERT_BATCHES):
+        status.merge_readings(telemetry.valid_telemetry(telemetry.telemetry_parse(in_range(raw, lo, hi))), path)
+    return status.read_status(spark, path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions import reports
-from fleetpulse.operators import activity, counts, quality, telemetry, vehicles
+from fleetpulse.operators import activity, counts, late, quality, telemetry, vehicles
 from fleetpulse.session import materialize
 from fleetpulse.sources import tables, topic
 
@@ -158,3 +158,8 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per route and exact type beside those of the normalised spelling."""
     return quality.route_type_spellings(total_traffic(spark, data_dir))
+
+
+def window_traffic_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles whose event time fell behind the watermark, and whether event-time windows drop them."""
+    return late.late_vehicles(late.with_watermark(first_sightings(spark, data_dir)))

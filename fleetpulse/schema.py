@@ -21,6 +21,11 @@ NUMBER_FIELDS = ("speed", "fuelLevel")
 # Arrival order and arrival time of a message on the topic.
 ORDER_COLUMNS = ("seq", "arrival_ts")
 
+# A topic with several partitions: seq is the offset inside the partition, and
+# arrival order over the whole topic needs all three columns, in this order.
+PARTITION_COLUMNS = ("partition", "seq", "arrival_ts")
+PARTITION_ORDER = ("arrival_ts", "partition", "seq")
+
 # The typed telemetry table: eight fields plus arrival order and time.
 TELEMETRY_COLUMNS = FIELDS + ORDER_COLUMNS
 
@@ -50,6 +55,8 @@ RAW_SCHEMA = T.StructType(
     ]
 )
 
+PARTITION_RAW_SCHEMA = T.StructType([T.StructField("partition", T.LongType()), *RAW_SCHEMA.fields])
+
 RECORD_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in TEXT_FIELDS]
     + [T.StructField("timestamp", T.TimestampType())]

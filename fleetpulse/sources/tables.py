@@ -16,6 +16,8 @@ from fleetpulse.schema import RAW_SCHEMA, TELEMETRY_SCHEMA
 MESSAGES = "vehicle_messages"
 # The second topic, from devices that send epoch-millisecond time stamps.
 MS_MESSAGES = "vehicle_ms_messages"
+# A topic with several partitions (see fleetpulse.schema.PARTITION_COLUMNS).
+PARTITION_MESSAGES = "vehicle_partition_messages"
 # Typed readings from before the live topic.
 HISTORY = "vehicle_history"
 

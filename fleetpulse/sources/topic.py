@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.telemetry import telemetry_encode
-from fleetpulse.schema import RAW_SCHEMA
+from fleetpulse.schema import PARTITION_RAW_SCHEMA, RAW_SCHEMA
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
+def kafka_messages(records: DataFrame, partitioned: bool = False) -> DataFrame:
     """Map Kafka records (``value`` bytes, ``offset``, ``timestamp``) to raw messages.
 
-    The offset orders messages within one partition; with several
-    partitions, keep ``partition`` too and order by arrival time first.
+    The offset orders messages within one partition. With several partitions,
+    ask for ``partitioned`` messages, which keep the ``partition`` too, and order
+    them by ``fleetpulse.schema.PARTITION_ORDER``.
     """
+    partition = [F.col("partition").cast("long").alias("partition")] if partitioned else []
     return records.select(
+        *partition,
         F.col("value").cast("string").alias("value"),
         F.col("offset").cast("long").alias("seq"),
         F.col("timestamp").cast("timestamp").alias("arrival_ts"),
@@ -34,6 +37,7 @@ def telemetry_source(
     source: str,
     format: str = "parquet",
     streaming: bool = False,
+    partitioned: bool = False,
     **options: str,
 ) -> DataFrame:
     """Raw messages of a topic: ``value``, ``seq``, ``arrival_ts``, with a fixed schema.
@@ -43,16 +47,18 @@ def telemetry_source(
     format reads the folder ``source``. ``streaming=True`` returns a stream
     whose position is recorded in the checkpoint of the query that consumes
     it, so a restarted query resumes without gaps or repeats. For file
-    streams, ``maxFilesPerTrigger`` bounds each micro-batch.
+    streams, ``maxFilesPerTrigger`` bounds each micro-batch. ``partitioned``
+    adds the ``partition`` column of a topic with several partitions.
     """
     reader = spark.readStream if streaming else spark.read
     if format == "kafka":
         kafka = reader.format("kafka").option("subscribe", source)
         if not streaming:
             kafka = kafka.option("startingOffsets", "earliest")
-        return kafka_messages(kafka.options(**options).load())
-    loaded = reader.schema(RAW_SCHEMA).format(format).options(**options).load(source)
-    return loaded.select("value", "seq", "arrival_ts")
+        return kafka_messages(kafka.options(**options).load(), partitioned)
+    schema = PARTITION_RAW_SCHEMA if partitioned else RAW_SCHEMA
+    loaded = reader.schema(schema).format(format).options(**options).load(source)
+    return loaded.select("value", "seq", "arrival_ts", *(["partition"] if partitioned else []))
 
 
 def publish_messages(

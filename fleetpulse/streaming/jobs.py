@@ -1,21 +1,8 @@
-"""Checkpointed Structured Streaming jobs of the traffic pipeline.
+"""Checkpointed streaming jobs beside the traffic job: copies, parsing, window release, register and publishing.
 
-The traffic job reads the topic once, parses it, and stages each vehicle's
-first sighting (exactly once, from keyed state that never expires) to a
-Parquet folder. The counting queries read that staged folder as their own
-stream, so one deduplicated vehicle set feeds every count:
-
-* ``totals``: vehicles per (route, type), a streaming aggregation in update mode;
-* ``windows``: new vehicles per 30-second arrival window, with a watermark
-  applied after the first-sighting step, in update mode;
-* ``running``: one running-count row and report line per new vehicle,
-  continued from the stored counts of the previous micro-batch.
-
-Every sink is exactly once across restarts: file sinks commit through their
-metadata log, and ``foreachBatch`` writers overwrite one ``batch=<id>``
-folder per micro-batch, computed only from earlier batches, so a replayed
-micro-batch rewrites the same rows. Read the latest value per key with
-:func:`read_latest`.
+File sinks commit through their metadata log, and the other jobs store their
+output by micro-batch number (:mod:`fleetpulse.streaming.batches`), so every row
+is written exactly once across restarts.
 
 ``trigger`` defaults to a 5-second processing-time trigger (a checkpoint per
 trigger); pass ``{"availableNow": True}`` to process what is available and stop.
@@ -25,23 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpulse.functions import reports
-from fleetpulse.operators import counts, quality, register, telemetry
-from fleetpulse.schema import FIELDS, PAIR_KEYS, TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, WINDOW_LENGTH
+from fleetpulse.functions import times
+from fleetpulse.operators import landing, quality, register, telemetry
+from fleetpulse.schema import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, WINDOW_LENGTH
 from fleetpulse.sources import topic
 from fleetpulse.sources.tables import exists
-from fleetpulse.streaming.state import first_sightings, flags_and_first_records
+from fleetpulse.streaming import batches
+from fleetpulse.streaming.traffic import AVAILABLE_NOW, DEFAULT_TRIGGER
 
-DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
-AVAILABLE_NOW = {"availableNow": True}
-# Watermark delay of the window counts; arrival time may run back a few seconds.
+# How far arrival time may run back before its windows are released.
 WATERMARK_DELAY = "1 minute"
-# Groups each window's held rows are spread over while they wait for the watermark.
-RELEASE_SALT = 16
 
 
 def _checkpoint(out_dir: str, name: str) -> str:
@@ -69,31 +53,12 @@ def _start_batches(df: DataFrame, out_dir: str, name: str, process, trigger: dic
     return writer.start()
 
 
-def version_writer(path: str):
-    """A ``foreachBatch`` function that overwrites ``path/batch=<id>`` with the micro-batch's rows."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    return write
-
-
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row per key over the ``batch=<id>`` folders written by a ``foreachBatch`` writer."""
-    versions = spark.read.parquet(path)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return versions.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "batch")
-
-
 def wait(queries: Sequence[StreamingQuery], timeout: float | None = None) -> None:
     """Block until every query has stopped (for ``availableNow`` runs); re-raise a query's failure."""
     for query in queries:
         query.awaitTermination(timeout)
 
 
-# --- raw topic stages -------------------------------------------------------
-
-
 def start_copy(raw: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Land the raw messages unchanged in ``out_dir/messages`` (value, seq, arrival_ts)."""
     return _start_files(raw.select("value", "seq", "arrival_ts"), out_dir, "messages", trigger)
@@ -104,122 +69,67 @@ def start_parse(raw: DataFrame, out_dir: str, trigger: dict | None = None, times
     return _start_files(telemetry.telemetry_parse(raw, timestamp_rule), out_dir, "parsed", trigger)
 
 
-def start_quarantine(raw: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Set unusable messages aside in ``out_dir/quarantine`` with error code and payload."""
-    return _start_files(quality.parse_error_quarantine(raw), out_dir, "quarantine", trigger)
-
-
-def start_first_sightings(raw: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Stage each vehicle's first valid record, once, in ``out_dir/vehicles``."""
-    valid = telemetry.valid_telemetry(telemetry.telemetry_parse(raw))
-    return _start_files(first_sightings(valid), out_dir, "vehicles", trigger)
-
-
 def start_event_time(raw: DataFrame, out_dir: str, trigger: dict | None = None, delay: str = "0 seconds") -> StreamingQuery:
     """Attach ``event_ts`` (with a watermark) to every message into ``out_dir/event_time``; no row is dropped."""
     return _start_files(telemetry.event_time_watermark(raw, delay), out_dir, "event_time", trigger)
 
 
-def start_window_release(
-    raw: DataFrame,
-    out_dir: str,
-    trigger: dict | None = None,
-    length: str = WINDOW_LENGTH,
-    delay: str = WATERMARK_DELAY,
-    salt: int = RELEASE_SALT,
-) -> StreamingQuery:
-    """Hold valid records per arrival window and release them to ``out_dir/released`` once it closes.
-
-    A window is released when the watermark (latest arrival time minus
-    ``delay``) passes its end. The held rows of one window are spread over
-    ``salt`` state groups by a hash of ``seq``, so no single group holds a
-    whole busy window.
-    """
-    valid = telemetry.valid_telemetry(telemetry.telemetry_parse(raw)).withWatermark("arrival_ts", delay)
-    record = F.struct(*[F.col(c) for c in TELEMETRY_COLUMNS])
-    held = valid.groupBy(
-        F.window("arrival_ts", length).alias("w"), F.pmod(F.xxhash64("seq"), F.lit(salt)).alias("_salt")
-    ).agg(F.collect_list(record).alias("_rows"))
-    released = held.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), F.explode("_rows").alias("r")
-    ).select("window_start", "window_end", "r.*")
-    return _start_files(released, out_dir, "released", trigger)
-
-
 def start_distinct_estimate(raw: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a running distinct-vehicle estimate in ``out_dir/estimate``; the state is one HLL++ sketch."""
+    """Keep a running distinct-vehicle estimate in the snapshot ``out_dir/estimate``; the state is one HLL++ sketch."""
     valid = telemetry.valid_telemetry(telemetry.telemetry_parse(raw))
-    estimate = quality.approx_unique_vehicles(valid)
-    return _start_batches(estimate, out_dir, "estimate", version_writer(f"{out_dir}/estimate"), trigger, "complete")
-
-
-# --- stages over the staged first sightings -----------------------------------
 
+    def store(estimate: DataFrame, batch: int) -> None:
+        batches.replace(estimate, f"{out_dir}/estimate", batch)
 
-def staged_vehicles(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The staged first sightings of ``out_dir/vehicles`` as a stream."""
-    return spark.readStream.schema(TELEMETRY_SCHEMA).parquet(f"{out_dir}/vehicles")
+    return _start_batches(quality.approx_unique_vehicles(valid), out_dir, "estimate", store, trigger, "complete")
 
 
-def start_totals(spark: SparkSession, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Vehicles per (route, type), updated each trigger, into ``out_dir/totals/batch=<id>``."""
-    totals = counts.total_traffic(staged_vehicles(spark, out_dir))
-    return _start_batches(totals, out_dir, "totals", version_writer(f"{out_dir}/totals"), trigger, "update")
-
-
-def start_windows(
-    spark: SparkSession,
+def start_window_release(
+    raw: DataFrame,
     out_dir: str,
     trigger: dict | None = None,
     time_col: str = "arrival_ts",
     length: str = WINDOW_LENGTH,
     delay: str = WATERMARK_DELAY,
-    name: str = "windows",
+    timestamp_rule: str = "text",
 ) -> StreamingQuery:
-    """New vehicles per window and (route, type), with report lines, into ``out_dir/<name>/batch=<id>``.
-
-    Update mode writes each changed count, open windows included; window
-    state is dropped once the watermark passes the window end, while the
-    first-sighting state upstream is kept forever.
-    """
-    windows = counts.window_traffic(staged_vehicles(spark, out_dir), time_col=time_col, length=length, delay=delay)
-    lined = reports.window_traffic_report(windows)
-    return _start_batches(lined, out_dir, name, version_writer(f"{out_dir}/{name}"), trigger, "update")
-
+    """Hold messages per window of ``time_col`` and release them as typed records once the window closes.
 
-def _latest_counts_before(spark: SparkSession, path: str, batch: int) -> DataFrame | None:
-    if not exists(spark, path):
-        return None
-    versions = spark.read.schema(register.VERSIONED_TOTALS_SCHEMA).parquet(path).where(F.col("batch") < F.lit(batch))
-    latest = versions.agg(F.max("batch")).scalar()
-    return versions.where(F.col("batch") == latest).select(*PAIR_KEYS, "vehicle_count")
-
-
-def start_running(spark: SparkSession, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """One running-count row and report line per new vehicle, into ``out_dir/running/batch=<id>``.
-
-    Each micro-batch numbers its vehicles with :func:`counts.running_traffic`,
-    starting from the counts stored after the previous micro-batch
-    (``out_dir/running_totals``), then stores its own counts. Both writes are
-    per batch id, so a replayed micro-batch produces the same rows.
+    A window closes when the largest ``time_col`` read so far, less ``delay``,
+    reaches its end. Messages wait in the log ``out_dir/waiting``, not in the
+    stream's state, so a busy window is limited by storage only. Released records
+    go to the log ``out_dir/released``. A record that comes after its window was
+    released follows at once, and is also listed in ``out_dir/late``.
     """
-    totals_path = f"{out_dir}/running_totals"
+    start = times.window_start(F.col(time_col), length)
+    end = times.later(start, length)
+    messages = landing.landed(raw, timestamp_rule).select(
+        start.alias("window_start"), end.alias("window_end"), F.unix_micros(end).alias("closes"), "*"
+    )
+    columns = ["window_start", "window_end", *TELEMETRY_COLUMNS]
 
-    def process(vehicles: DataFrame, batch_id: int) -> None:
-        session = vehicles.sparkSession
-        vehicles = vehicles.persist()
-        prior = _latest_counts_before(session, totals_path, batch_id)
-        running = reports.total_traffic_report(counts.running_traffic(vehicles, start=prior))
-        running.write.mode("overwrite").parquet(f"{out_dir}/running/batch={batch_id}")
-        increments = counts.total_traffic(vehicles)
-        updated = increments if prior is None else register.add_counts(prior, increments)
-        updated.write.mode("overwrite").parquet(f"{totals_path}/batch={batch_id}")
-        vehicles.unpersist()
+    def release(found: DataFrame, batch: int) -> None:
+        spark = found.sparkSession
+        came = batches.append(found, f"{out_dir}/waiting", batch)
+        clock = batches.read_snapshot(spark, f"{out_dir}/clock", before=batch)
+        before = None if clock is None else clock.first()["closed"]
+        now = came.agg(F.unix_micros(F.max(time_col)) - times.micros(delay)).first()[0]
+        closed = max((t for t in (before, now) if t is not None), default=None)
+        due = F.col("closes") <= F.lit(closed)
+        late = came.where("usable").where(F.col("closes") <= F.lit(before)).select(*columns)
+        if before is not None:
+            due &= F.col("closes") > F.lit(before)
+        waiting = batches.read_log(spark, f"{out_dir}/waiting", before=batch + 1)
+        batches.append(waiting.where("usable").where(due).select(*columns).unionByName(late), f"{out_dir}/released", batch)
+        batches.append(late, f"{out_dir}/late", batch)
+        batches.replace(spark.range(1).select(F.lit(closed).cast("long").alias("closed")), f"{out_dir}/clock", batch)
 
-    return _start_batches(staged_vehicles(spark, out_dir), out_dir, "running", process, trigger, "append")
+    return _start_batches(messages, out_dir, "release", release, trigger, "append")
 
 
-# --- the vehicle register and per-message stages -------------------------------
+def released_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records released so far, with their window."""
+    return batches.read_log(spark, f"{out_dir}/released").drop("batch")
 
 
 def ensure_register(spark: SparkSession, root: str, seed_rows: DataFrame | None = None) -> None:
@@ -247,62 +157,6 @@ def start_register_upsert(
     return _start_batches(valid, root, "register", process, trigger, "append")
 
 
-def start_flags(raw: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Every valid message with ``is_first`` and its vehicle's first record, into ``out_dir/flagged``.
-
-    Keyed state holds each vehicle's first record, so a micro-batch costs
-    work in proportion to its own rows, however many vehicles have been seen.
-    Read the first-seen flags with :func:`read_flags` and the carried first
-    records with :func:`read_carried`.
-    """
-    valid = telemetry.valid_telemetry(telemetry.telemetry_parse(raw))
-    return _start_files(flags_and_first_records(valid), out_dir, "flagged", trigger)
-
-
-def read_flags(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each message of ``out_dir/flagged`` with its own fields and ``is_first``."""
-    return spark.read.parquet(f"{out_dir}/flagged").select(*TELEMETRY_COLUMNS, "is_first")
-
-
-def read_carried(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each message of ``out_dir/flagged`` as its vehicle's first record with its own seq and arrival time."""
-    flagged = spark.read.parquet(f"{out_dir}/flagged")
-    return flagged.select(
-        *[F.col(c) if c == "vehicleId" else F.col(f"_first_{c}").alias(c) for c in FIELDS], "seq", "arrival_ts"
-    )
-
-
-# --- the whole traffic job ---------------------------------------------------------
-
-
-def start_traffic_job(raw: DataFrame, out_dir: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Start the whole traffic job on a raw message stream; returns its queries.
-
-    With an ``availableNow`` trigger the staging queries finish before the
-    counting queries start, and all have stopped when this returns. With a
-    continuous trigger the counting queries start once the staging query has
-    processed what was available at start, so its output folder exists.
-    """
-    spark = raw.sparkSession
-    once = bool(trigger and trigger.get("availableNow"))
-    staging = [start_quarantine(raw, out_dir, trigger), start_first_sightings(raw, out_dir, trigger)]
-    if once:
-        wait(staging)
-    else:
-        staging[1].processAllAvailable()
-    counting = [start_totals(spark, out_dir, trigger), start_windows(spark, out_dir, trigger), start_running(spark, out_dir, trigger)]
-    if once:
-        wait(counting)
-    return staging + counting
-
-
-def traffic_job_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest window counts beside the latest totals of the same pair."""
-    totals = read_latest(spark, f"{out_dir}/totals", PAIR_KEYS)
-    windows = read_latest(spark, f"{out_dir}/windows", ["window_start", *PAIR_KEYS]).drop("line")
-    return counts.traffic_result(totals, windows)
-
-
 def start_publish(telemetry_stream: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish a typed telemetry stream as wire messages to ``out_dir/topic``, exactly once."""
     return topic.telemetry_publish(

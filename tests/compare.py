@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-VIEWS = ("vehicle_messages", "vehicle_ms_messages", "vehicle_history")
+VIEWS = ("vehicle_messages", "vehicle_ms_messages", "vehicle_history", "vehicle_partition_messages")
 
 
 def data_root() -> str:

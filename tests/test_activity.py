@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.activity import active_traffic, vehicle_trips
 from fleetpulse.operators.quality import route_type_spellings
 from fleetpulse.plans.jobs import run_publish_job
+from fleetpulse.sources import topic
 from fleetpulse.schema import TELEMETRY_SCHEMA
 
 START = datetime(2024, 3, 4, 0, 0)
@@ -62,3 +63,12 @@ def test_publishing_is_whole_in_order_and_resumes(spark, scratch, stored):
     assert sorted(r.seq for r in published.collect()) == list(range(60))
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
     assert run_publish_job(spark, stored, f"{scratch}/out").count() == 60
+
+
+def test_a_stop_after_a_written_part_publishes_nothing_again(spark, scratch, stored):
+    """The first part is there, as after a stop right behind its write; its files must stay as they are."""
+    run_publish_job(spark, stored, f"{scratch}/out")
+    before = {r.f for r in topic.telemetry_source(spark, f"{scratch}/out/topic").select(F.input_file_name().alias("f")).collect()}
+    run_publish_job(spark, stored, f"{scratch}/out")
+    after = {r.f for r in topic.telemetry_source(spark, f"{scratch}/out/topic").select(F.input_file_name().alias("f")).collect()}
+    assert after == before

@@ -50,6 +50,8 @@ CASES = {
     "history_replay_total_traffic": (jobs.history_replay_total_traffic, expected_sql.HISTORY_REPLAY_TOTAL_TRAFFIC),
     "vehicle_register_upsert": (jobs.vehicle_register_upsert, expected_sql.COMBINED_FIRST_RECORDS),
     "total_traffic_upsert": (jobs.total_traffic_upsert, expected_sql.COMBINED_TOTAL_TRAFFIC),
+    "fleet_status_upsert": (jobs.fleet_status_upsert, expected_sql.FLEET_STATUS),
+    "window_traffic_late_report": (live.window_traffic_late_report, expected_sql.WINDOW_TRAFFIC_LATE),
 }
 
 

@@ -165,7 +165,7 @@ def test_white_space_after_the_object_is_allowed(spark):
     assert parse_one(spark, payload() + " \n").error is None
 
 
-@pytest.mark.parametrize("number", ["241.0", "123456789012345678901234567890123456789012345"])
+@pytest.mark.parametrize("number", ["241.0", "33.50", "1e2", "-0", "123456789012345678901234567890123456789012345"])
 def test_a_number_in_a_text_field_keeps_its_text(spark, number):
     row = parse_one(spark, payload(routeId=7).replace('"routeId": 7', f'"routeId": {number}'))
     assert row.error is None and row.routeId == number
