@@ -9,7 +9,9 @@ floor(rate) times, and once more with a probability equal to the fraction,
 decided by a seeded hash of its id and text, so reruns agree.
 
 Null is a source of its own, ordered last. A null text has size 0. Repeated
-rows get equal decisions. An empty table gives an empty mix.
+rows get equal decisions. An empty table gives an empty mix. Other columns pass
+through unchanged, whatever their names. Sources that reach their limit at the
+same level all stay at it.
 """
 
 from __future__ import annotations
@@ -41,8 +43,8 @@ def source_targets(sizes: DataFrame, weight=cycling_weight, max_repeats: float =
 
     ``sizes`` has ``source`` and ``size`` per document. A source's share is the
     smaller of its limit and a common level times its weight. With sources in
-    order of limit over weight, the level is found from running sums: the first
-    sources stay at their limits, and the rest divide what is left. The windows
+    order of limit over weight, each gives the level that results if all before it
+    stay at their limits and the rest divide what is left. The windows
     run over one row per source, never over documents.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -62,9 +64,8 @@ def source_targets(sizes: DataFrame, weight=cycling_weight, max_repeats: float =
             / F.sum("weight").over(later)
         ).alias("_level"),
     )
-    # The first source whose limit is above the level ends the run of sources held at their limits.
-    free = F.min(F.when(limit >= F.col("_level") * F.col("weight"), F.struct(F.col("source_size") / F.col("weight"), "_level")))
-    level = free.over(everything).getField("_level")
+    # Too few sources held at their limits, or too many, leave less for the others: the right level is the largest.
+    level = F.max("_level").over(everything)
     target = F.least(limit, F.coalesce(level, F.lit(0.0)) * F.col("weight"))
     return levelled.select(
         "source",
@@ -82,34 +83,31 @@ def copies_taken(rate: Column, *identity: Column, seed: int = SEED) -> Column:
 
 
 def with_copies(docs: DataFrame, weight=cycling_weight, max_repeats: float = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``copies`` (times the mix takes the row).
+    """``docs`` with the struct ``_mix``: ``size``, ``source_size``, ``target`` and ``copies`` (times the mix takes the row).
 
     Documents stay where they lie: the table of sources is sent to every task
     after its rows have been counted, and joined by shuffle if it is larger.
     """
     sizes = docs.select("source", word_count().alias("size"))
-    targets = stored(source_targets(sizes, weight, max_repeats)).withColumnRenamed("source", "_source")
+    found = source_targets(sizes, weight, max_repeats)
+    targets = stored(found.select(F.col("source").alias("_source"), F.struct("source_size", "target", "rate").alias("_mix")))
     if targets.count() <= BROADCAST_SOURCES:
         targets = F.broadcast(targets)
-    clashing = {"size", "source_size", "target", "copies"} & set(docs.columns)
-    joined = docs.drop(*clashing).join(targets, F.col("source").eqNullSafe(F.col("_source")), "left")
-    return joined.withColumn("size", word_count()).select(
-        *[c for c in docs.columns if c not in clashing],
-        "size",
-        "source_size",
-        "target",
-        copies_taken(F.col("rate"), F.col("doc_id"), F.crc32("text"), seed=seed).alias("copies"),
-    )
+    copies = copies_taken(F.col("_mix.rate"), F.col("doc_id"), F.crc32("text"), seed=seed)
+    mix = F.struct(word_count().alias("size"), "_mix.source_size", "_mix.target", copies.alias("copies"))
+    return docs.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left").select(*docs.columns, mix.alias("_mix"))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken, with the columns of ``docs``."""
-    taken = with_copies(docs, **options).where(F.col("copies") > 0)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    taken = with_copies(docs, **options)
+    times = F.array_repeat(F.lit(True), F.col("_mix.copies").cast("int"))
+    return taken.select(*docs.columns, F.explode(times).alias("_taken")).drop("_taken")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes of it."""
-    return with_copies(docs.select("doc_id", "source", "text")).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    mix = with_copies(docs.select("doc_id", "source", "text"))
+    return mix.select(
+        "doc_id", "_mix.size", "_mix.source_size", "_mix.target", (F.col("_mix.copies") * F.col("_mix.size")).alias("taken")
     )

@@ -159,6 +159,20 @@ def test_source_targets_and_copies(spark):
     assert source_mix.mix_report(docs.limit(0)).count() == 0
 
 
+def test_tied_sources_share_all_sizes_and_other_columns_stay(spark):
+    for sizes in ({"a": 100, "b": 200}, {"a": 5, "b": 10, "c": 15, "d": 1000}, {"a": 7}, {"a": 0, "b": 0, "c": 9}):
+        table = spark.createDataFrame(list(sizes.items()), "source string, size long")
+        found = {r.source: r.target for r in source_mix.source_targets(table).collect()}
+        want = plain_targets(Counter(sizes))
+        assert all(math.isclose(found[s], want.get(s, 0), rel_tol=1e-9, abs_tol=1e-9) for s in sizes)
+        assert math.isclose(sum(found.values()), sum(sizes.values()))
+    names = "doc_id long, text string, source string, size string, rate double, weight int, target string, copies long"
+    docs = spark.createDataFrame([(i, "w " * (i % 7), "ab"[i % 2], f"s{i}", i / 2, i, None, -i) for i in range(200)], names)
+    rows = {tuple(r) for r in docs.collect()}
+    mixed = source_mix.mixed(docs).collect()
+    assert mixed and {tuple(r) for r in mixed} <= rows
+
+
 def test_url_rules_and_reputation(spark):
     urls = {
         "https://A.Example.org/es/1": ("a.example.org", "/es/1", "example.org/es/", "block"),
