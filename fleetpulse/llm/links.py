@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import stored
+from fleetpulse.operators.vehicles import hot_splits, join_per_vehicle
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -36,8 +37,9 @@ def components(links: DataFrame) -> DataFrame:
         step = moved.select(F.col("node").alias("to"), F.col("to").alias("next"))
         placed = placed.join(step, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
     placed = stored(placed)
-    names = placed.groupBy("to").agg(F.min("node").alias("component"))
-    return placed.join(names, "to").select("node", "component")
+    names = stored(placed.groupBy("to").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("_rows")))
+    named = join_per_vehicle(placed, names.select("to", "component"), hot_splits(names, "to"), "to", "node")
+    return named.select("node", "component")
 
 
 def _shuffled(number: int):

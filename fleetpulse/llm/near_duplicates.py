@@ -8,20 +8,25 @@ the union).
    equal sets form a class, of which one document goes on.
 2. Tensored banding: two small collections of MinHash bands are made, and every
    band of the first is combined with every band of the second into a table
-   key. 10 and 10 bands of 2 minima give 100 keys of 4 minima from 40 minima
-   instead of 400. There are as many bands as it takes for sets that just
+   key. 14 and 14 bands of 3 minima give 196 keys of 6 minima from 84 minima
+   instead of 1,176. There are as many bands as it takes for sets that just
    overlap enough to share no key less than once in 10,000 pairs; the more
-   alike sets are, the less often that happens.
-3. Documents sharing keys, directly or through others, form a group. Whole
-   shingle sets are sent to their group and compared exactly. A group too large
-   for one task is cut into blocks, and every two blocks meet in one task, so
-   no pair is left out at any size.
+   alike sets are, the less often that happens. Sets that overlap by a fifth, as
+   texts with the same boilerplate do, share a key in 1 of 100 pairs.
+3. Documents sharing keys, directly or through others, form a group. A group too
+   large for one task is formed anew, by shingles that few of its documents use.
+   Whole shingle sets are sent to their group and compared exactly. A group that
+   is still too large is cut into blocks, and every two blocks meet in one task,
+   so no pair is left out at any size.
 4. Confirmed links are followed to the smallest document id reachable.
 
 A text with fewer than five words has one shingle, its whole word sequence. A
 text without words, or null, has an empty set and is linked with nothing. A row
 without an id is linked with nothing and kept. Repeated rows fall into one
-class, and each copy of the smallest id is kept.
+class, and each copy of the smallest id is marked as kept. Dropping documents
+(:func:`without_near_duplicates`) goes by rows instead: one row of each group
+stays, also of rows without an id, and of rows that share an id by mistake.
+Texts are read whole, however long, and other columns pass through.
 """
 
 from __future__ import annotations
@@ -43,12 +48,14 @@ from fleetpulse.operators.vehicles import hot_splits, join_per_vehicle
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-MINIMA_PER_BAND = 2
+MINIMA_PER_BAND = 3
 # Most pairs of the least overlap that may share no table key.
 MISSED_PAIRS = 1e-4
 # Most documents, and most shingles, of a group that one task compares.
 BLOCK_DOCUMENTS = 1_500
 BLOCK_SHINGLES = 4_000_000
+# Counts by which shingles of large groups are ordered from rare to common.
+SHINGLE_COUNTS = 1 << 17
 # Up to this many documents to compare, their ids are sent to where the texts lie; beyond, texts are shuffled by id.
 BROADCAST_IDS = 2_000_000
 
@@ -110,17 +117,69 @@ def signatures(docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def candidate_groups(classes: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of documents that share table keys, directly or through others."""
-    keys = classes.select(
-        "doc_id", F.explode("left").alias("l"), "right"
-    ).select("doc_id", F.explode(F.transform("right", lambda r: F.xxhash64("l", r))).alias("key"))
+def joined_by_keys(keys: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of documents that share a ``key``, directly or through others."""
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     shared = stored(shared)
     members = join_per_vehicle(keys, shared.select("key", "head"), hot_splits(shared, "key"), "key", "doc_id")
     return components(members.select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
 
 
+def candidate_groups(classes: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of documents that share table keys, directly or through others."""
+    bands = classes.select("doc_id", F.explode("left").alias("l"), "right")
+    return joined_by_keys(bands.select("doc_id", F.explode(F.transform("right", lambda r: F.xxhash64("l", r))).alias("key")))
+
+
+def load(members: DataFrame) -> DataFrame:
+    """Per ``component``, its comparisons as a share of what one task takes."""
+    documents, shingles = F.count(F.lit(1)) / F.lit(BLOCK_DOCUMENTS), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES)
+    return members.groupBy("component").agg(F.greatest(documents, shingles).alias("load"))
+
+
+def rarest(shingles: np.ndarray, used: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set: so many that every set overlapping by ``percent`` has one of them among its own.
+
+    ``used`` counts documents by shingle, several shingles sharing a count. That
+    makes the order rough, but it is the same for every document.
+    """
+    order = np.lexsort((shingles, used[(shingles % np.uint64(len(used))).astype(np.int64)]))
+    return shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]]
+
+
+def smaller_groups(docs: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``groups``, with those too large for one task cut along shingles that only few documents use.
+
+    Boilerplate can join much of a corpus by chance. Linked documents share one of
+    the rarest shingles of each, so large groups are formed anew by these alone.
+    """
+    members = stored(groups.join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
+    large = load(members).where("load > 1").select("component")
+    inside = stored(members.join(large, "component", "left_semi").select(F.col("node").alias("doc_id")))
+    if inside.isEmpty():
+        return members
+    ids = F.broadcast(inside) if inside.count() <= BROADCAST_IDS else inside
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id")
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        used = np.zeros(SHINGLE_COUNTS, np.int64)
+        for (text,) in rows:
+            used[(shingle_set(text) % np.uint64(SHINGLE_COUNTS)).astype(np.int64)] += 1
+        yield from ((slot, int(used[slot])) for slot in np.flatnonzero(used).tolist())
+
+    used = np.zeros(SHINGLE_COUNTS, np.int64)
+    for slot, documents in map_rows(texts.select("text"), count, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
+        used[slot] = documents
+
+    def keys(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
+            yield from ((doc_id, key) for key in rarest(shingle_set(text), used, percent).view(np.int64).tolist())
+
+    cut = joined_by_keys(map_rows(texts.select("doc_id", "text"), keys, "doc_id long, key long", rows_together=8192))
+    cut = cut.join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    return stored(members.join(large, "component", "left_anti").unionByName(cut))
+
+
 def exact_links(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that join the documents as all links of at least ``percent`` would.
 
@@ -159,14 +218,11 @@ def exact_links(ids: list[int], sets: list[np.ndarray], percent: int) -> Iterato
             listed.setdefault(t, []).append(i)
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` within candidate groups, from the whole shingle sets of their documents."""
-    members = groups.join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    blocks = members.groupBy("component").agg(
-        F.ceil(
-            F.greatest(F.count(F.lit(1)) / F.lit(BLOCK_DOCUMENTS), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
-        ).cast("int").alias("blocks")
-    )
+    # Two blocks meet in one task, so each holds half of what a task takes.
+    cut = F.when(F.col("load") <= 1, 1).otherwise(F.ceil(2 * F.col("load"))).cast("int")
+    blocks = load(groups).select("component", cut.alias("blocks"))
     placed = stored(
         groups.join(blocks, "component").select(
             F.col("node").alias("doc_id"),
@@ -214,7 +270,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = LEAST_PERCENT) ->
         )
     )
     groups = stored(candidate_groups(classes))
-    linked = components(confirmed_links(docs, groups, classes, percent))
+    linked = components(confirmed_links(docs, smaller_groups(docs, groups, classes, percent), percent))
     joined = classes.join(linked, classes["doc_id"] == linked["node"], "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -230,7 +286,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = LEAST_PERCENT) ->
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """The rows of ``docs`` whose document is the first of its component."""
-    dropped = stored(near_duplicate_components(docs, percent).where(~F.col("kept")).select("doc_id").distinct())
+    """``docs`` with one row of each group of near copies. Rows are numbered for this and stored once."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    rows = numbered.select(F.col("_row").alias("doc_id"), "text")
+    dropped = stored(near_duplicate_components(rows, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_row")))
     dropped = F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)

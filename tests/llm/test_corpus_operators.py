@@ -5,6 +5,8 @@ import random
 import zlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fleetpulse.llm import backoff_lm, near_duplicates, source_mix, url_reputation
 from fleetpulse.llm.labels import in_fold
 from fleetpulse.llm.links import components
@@ -50,6 +52,26 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert left.columns == docs.columns and left.count() == sum(r.kept for r in found)
 
 
+def test_one_row_of_repeats_stays_and_a_clean_text_with_a_repeated_id(spark):
+    """Ids are repeated or missing by mistake."""
+    text, other = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    rows = [(3, text, "x"), (3, other, "x"), (4, text, "y"), (None, text, "z"), (5, None, "x"), (5, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    left = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted((r.text or "")[:2] for r in left) == ["", "", "a0", "b0"]
+
+
+def test_shared_boilerplate_forms_no_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
+    boilerplate = [f"same{i}" for i in range(30)]
+    texts = [" ".join([*boilerplate, *(f"w{d % 290}x{i}" for i in range(60))]) for d in range(300)]  # ten copies
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = near_duplicates.signatures(docs, 80)
+    groups = signed.select(F.col("doc_id").alias("node"), F.lit(0).cast("long").alias("component"))  # all joined by chance
+    cut = near_duplicates.smaller_groups(docs, groups, signed, 80)
+    assert cut.groupBy("component").count().agg({"count": "max"}).first()[0] == 2
+
+
 def test_copies_that_are_four_fifths_alike_are_dropped(spark):
     words = [f"w{i}" for i in range(104)]
     changed = [*words[:50], "new", *words[51:90], "other", *words[91:]]  # 90 of 110 shingles are common
