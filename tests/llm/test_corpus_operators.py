@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import backoff_lm, near_duplicates, source_mix, url_reputation
@@ -239,3 +240,20 @@ def test_pages_of_hosts_without_outcomes_stay(spark):
     for outcomes in ([], [("seen.net", 1)]):
         found = url_reputation.judge_urls(pages, spark.createDataFrame(outcomes, "host string, good int")).collect()
         assert {r.page_id: r.verdict for r in found} == {1: "allow", 2: "block", 3: "allow"}
+
+
+def test_walk_takes_arcs_and_failure_arcs():
+    """Two texts of the words 0 to 2 and the end 3; the second one holds a pair and triples that were never seen."""
+    words = np.array([0, 1, 2, 3, 0, 2, 3])
+    inside = np.array([True, True, True, False, True, True, False])
+    n = np.array([[4, 4, 4, 4, 4, 4, 4], [0, 2, 1, 3, 0, 0, 3], [0, 0, 1, 1, 0, 0, 0]])
+    totals = backoff_lm.Totals(16, 4, 0.5)
+    automaton = backoff_lm.Automaton(words, inside, n, totals)
+    single = (4 - 0.5) / 16
+    after_word = [(m + 2 * single) / (4 + 2) for m in (2, 1, 3)]  # 1 after 0, 2 after 1, the end after 2
+    first = single, after_word[0], (1 + 2 * after_word[1]) / (2 + 2), (1 + 2 * after_word[2]) / (1 + 2)
+    assert math.isclose(automaton.walk(0, 4), sum(map(math.log10, first)))
+    # From the state of word 0, word 2 is only found behind the failure arc; then the end follows word 2.
+    second = single, 2 / (4 + 2) * single, after_word[2]
+    assert math.isclose(automaton.walk(4, 7), sum(map(math.log10, second)))
+    assert automaton.fails[automaton.targets[1]] == automaton.words[1] + 1  # a pair's state falls back to its last word
