@@ -55,7 +55,7 @@ TOKENS_PER_TASK = 8_000_000
 # Tokens whose part of the automaton is built at once; a longer document has its own.
 WALKED_TOKENS = 100_000
 # Bits of an n-gram's hash beyond those that number all n-grams.
-SPARE_BITS = 20
+SPARE_BITS = 24
 # No word contains a line feed, so this stands for the end of a text.
 END = xxhash.xxh3_64_intdigest(b"\n")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -187,7 +187,10 @@ class Automaton:
         single = totals.probability(n[0])
         double = (n[1] + PRIOR_WEIGHT * single) / (seen[0] + PRIOR_WEIGHT)
         triple = (n[2] + PRIOR_WEIGHT * double) / (seen[1] + PRIOR_WEIGHT)
-        longest = [n[2] > 0, n[1] > 0]
+        # A pair or a word is only remembered if it was seen. Where keys collide, a triple can be counted without its pair.
+        pair_kept = remembers & np.append(False, n[1, :-1] > 0)
+        word_kept = pair_kept | remembers & np.append(False, n[0, :-1] > 0)
+        longest = [(n[2] > 0) & pair_kept, (n[1] > 0) & word_kept]
         source = np.select(longest, [pair_before, word_before], 0)
         self.arcs = dict(zip((source * self.width + words).tolist(), range(len(words)), strict=True))
         self.weights = np.log10(np.select(longest, [triple, double], single)).tolist()

@@ -257,3 +257,22 @@ def test_walk_takes_arcs_and_failure_arcs():
     second = single, 2 / (4 + 2) * single, after_word[2]
     assert math.isclose(automaton.walk(4, 7), sum(map(math.log10, second)))
     assert automaton.fails[automaton.targets[1]] == automaton.words[1] + 1  # a pair's state falls back to its last word
+
+
+def test_walk_ends_whatever_the_counts_are():
+    """Colliding keys can give an n-gram a count without its parts."""
+    rng = np.random.default_rng(6)
+    for _ in range(50):
+        words = rng.integers(0, 4, 60)
+        inside = rng.random(60) > 0.1
+        inside[-1] = False
+        words[~inside] = 4
+        counts = [dict(), dict(), dict()]
+        n = np.zeros((3, 60), int)
+        for i in range(60):
+            for size in range(3):
+                if i >= size and inside[i - size : i].all():
+                    n[size, i] = counts[size].setdefault(tuple(words[i - size : i + 1]), int(rng.integers(0, 3)))
+        automaton = backoff_lm.Automaton(words, inside, n, backoff_lm.Totals(60, 5, 0.5))
+        ends = np.flatnonzero(~inside) + 1
+        assert all(math.isfinite(automaton.walk(a, b)) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True))
