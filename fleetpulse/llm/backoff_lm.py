@@ -187,14 +187,15 @@ class Automaton:
         single = totals.probability(n[0])
         double = (n[1] + PRIOR_WEIGHT * single) / (seen[0] + PRIOR_WEIGHT)
         triple = (n[2] + PRIOR_WEIGHT * double) / (seen[1] + PRIOR_WEIGHT)
-        # A pair or a word is only remembered if it was seen. Where keys collide, a triple can be counted without its pair.
-        pair_kept = remembers & np.append(False, n[1, :-1] > 0)
-        word_kept = pair_kept | remembers & np.append(False, n[0, :-1] > 0)
-        longest = [(n[2] > 0) & pair_kept, (n[1] > 0) & word_kept]
+        # Only what was seen is remembered. Where keys collide, an n-gram can be counted without its parts.
+        known = n[0] > 0
+        after_known = remembers & np.append(False, known[:-1])
+        keeps_pair = after_known & known & (n[1] > 0)
+        longest = [(n[2] > 0) & remembers & np.append(False, keeps_pair[:-1]), (n[1] > 0) & after_known]
         source = np.select(longest, [pair_before, word_before], 0)
         self.arcs = dict(zip((source * self.width + words).tolist(), range(len(words)), strict=True))
         self.weights = np.log10(np.select(longest, [triple, double], single)).tolist()
-        self.targets = np.select([n[1] > 0, n[0] > 0], [pair_states, word_states], 0).tolist()
+        self.targets = np.select([keeps_pair, known], [pair_states, word_states], 0).tolist()
 
         fail_weights = np.zeros(int(pair_states.max()) + 1)
         fail_weights[word_states] = np.log10(PRIOR_WEIGHT / (n[0] + PRIOR_WEIGHT))
