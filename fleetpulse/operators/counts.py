@@ -73,7 +73,7 @@ def running_traffic(
     keys: Sequence[str] = PAIR_KEYS,
     order_by: str | Sequence[str] = "seq",
     start: DataFrame | None = None,
-    ranges: int = RANGES,
+    buckets: int = RANGES,
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """The running count of each (route, type) pair, one row per vehicle.
@@ -81,7 +81,7 @@ def running_traffic(
     Columns: ``order_by``, the keys, those named in ``carry``, and
     ``vehicle_count``. Within a pair, in the order of ``order_by``, counts run
     1, 2, 3, ... A plain running window over the pair would put all vehicles of a
-    busy pair in one task. Instead the vehicles are cut into ``ranges`` of equal
+    busy pair in one task. Instead the vehicles are cut into ``buckets`` ranges of equal
     size and numbered within (pair, range), which spreads a busy pair over many
     tasks. Each range adds the sizes of the pair's earlier ranges, taken from a
     small (pairs x ranges) table of counts.
@@ -95,12 +95,12 @@ def running_traffic(
     """
     keys, order = list(keys), as_list(order_by)
     base = materialize(vehicles.select(*keys, *order, *carry))
-    ranged, surrogate = _with_null_safe_keys(with_range(base, order, ranges), keys)
-    part = [*surrogate, "_range"]
+    ranged, surrogate = _with_null_safe_keys(with_range(base, order, buckets), keys)
+    part = [*surrogate, "_bucket"]
     ranked = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
 
     sizes = ranged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*surrogate).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*surrogate).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     if start is not None:
         prior, prior_keys = _with_null_safe_keys(start.select(*keys, F.col("vehicle_count").alias("_prior")), keys)

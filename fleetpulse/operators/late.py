@@ -34,12 +34,12 @@ def with_watermark(
     """
     order = as_list(order_by)
     ranged = with_range(materialize(vehicles), order, ranges)
-    highest = ranged.groupBy("_range").agg(F.max(time_col).alias("_highest"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    highest = ranged.groupBy("_bucket").agg(F.max(time_col).alias("_highest"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     earliest = F.lit(None).cast("timestamp") if start is None else start
-    reached = highest.select("_range", F.greatest(F.max("_highest").over(before), earliest).alias("_reached"))
-    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    running = ranged.withColumn("_inside", F.max(time_col).over(inside)).join(F.broadcast(reached), "_range")
+    reached = highest.select("_bucket", F.greatest(F.max("_highest").over(before), earliest).alias("_reached"))
+    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    running = ranged.withColumn("_inside", F.max(time_col).over(inside)).join(F.broadcast(reached), "_bucket")
     watermark = F.timestamp_micros(F.unix_micros(F.greatest("_inside", "_reached")) - times.micros(delay))
     return running.select(*vehicles.columns, watermark.alias("watermark"))
 

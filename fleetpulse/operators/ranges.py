@@ -23,7 +23,7 @@ def position(df: DataFrame, column: str) -> Column:
 
 
 def with_range(df: DataFrame, order_by: str | Sequence[str], ranges: int = RANGES) -> DataFrame:
-    """``df`` with ``_range``: the number of the consecutive range that holds the row.
+    """``df`` with ``_bucket``: the number of the consecutive range that holds the row.
 
     Ranges are cut at quantiles of the first order column, so they hold about
     equally many rows however the rows are spread over it. Rows equal in that
@@ -33,6 +33,6 @@ def with_range(df: DataFrame, order_by: str | Sequence[str], ranges: int = RANGE
     shares = [i / ranges for i in range(1, ranges)]
     cuts = df.agg(F.percentile_approx(place, shares, 10_000)).first()[0] if shares else None
     if not cuts:
-        return df.withColumn("_range", F.lit(0))
+        return df.withColumn("_bucket", F.lit(0))
     passed = F.filter(F.lit(sorted(set(cuts))), lambda cut: cut <= place)
-    return df.withColumn("_range", F.size(passed))
+    return df.withColumn("_bucket", F.size(passed))

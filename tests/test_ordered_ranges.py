@@ -14,7 +14,7 @@ from fleetpulse.schema import TELEMETRY_SCHEMA
 def test_ranges_are_even_when_most_vehicles_come_early(spark):
     seqs = [*range(900), *(10**9 + 10**7 * i for i in range(100))]
     ranged = with_range(spark.createDataFrame([(s,) for s in seqs], "seq long"), "seq", 10)
-    sizes = [r["count"] for r in ranged.groupBy("_range").count().collect()]
+    sizes = [r["count"] for r in ranged.groupBy("_bucket").count().collect()]
     assert len(sizes) == 10 and max(sizes) <= 110
 
 
@@ -22,7 +22,7 @@ def test_running_counts_go_on_from_a_start_without_gaps(spark):
     rng = random.Random(1)
     rows = [(f"v{i}", rng.choice(["R1", None]), "Bus", i * i, i) for i in range(300)]
     start = spark.createDataFrame([("R1", "Bus", 10)], "routeId string, vehicleType string, vehicle_count long")
-    found = {r.seq: r.vehicle_count for r in counts.running_traffic(telemetry_frame(spark, rows), start=start, ranges=7).collect()}
+    found = {r.seq: r.vehicle_count for r in counts.running_traffic(telemetry_frame(spark, rows), start=start, buckets=7).collect()}
     reached = {"R1": 10, None: 0}
     for _, route, _, seq, _ in rows:
         reached[route] += 1
