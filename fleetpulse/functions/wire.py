@@ -27,6 +27,11 @@ from fleetpulse.schema import (
 _OBJECT_START = r"^[ \t\r\n]*\{"
 # Wire time stamps: exactly four-digit year and two-digit other parts.
 _WIRE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Time stamps of devices with other firmware, in parts: date, time, and maybe a fraction and an offset.
+_OTHER_TIME_SHAPE = (
+    r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:\.[0-9]+)?"
+    r"(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
+)
 # Finds each number outside of strings, with what stands before it.
 _NUMBERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -92,6 +97,21 @@ def wire_text_timestamp(text: Column, zone: str = WIRE_UTC_OFFSET) -> Column:
     )
 
 
+def other_text_timestamp(text: Column, offset: str = WIRE_UTC_OFFSET) -> Column:
+    """Parse text such as ``2024-3-4 5:06:07``, ``2024-03-04T05:06:07.5Z`` or with ``+02:00`` to an instant.
+
+    Fractions of a second are dropped. Text without an offset is local time at
+    ``offset``. NULL unless the text names a real date and time.
+    """
+    *parts, seconds = [F.regexp_extract(text, _OTHER_TIME_SHAPE, n).try_cast("int") for n in range(1, 7)]
+    own = F.regexp_extract(text, _OTHER_TIME_SHAPE, 7)
+    zone = F.when(own == "Z", F.lit("+00:00")).when(own == "", F.lit(offset)).otherwise(own)
+    minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")
+    ahead = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
+    local = F.when(seconds < 60, F.try_make_timestamp(*parts, seconds, F.lit("UTC")))
+    return F.timestamp_micros(F.unix_micros(local) - ahead * F.lit(60_000_000).cast("long"))
+
+
 def text_timestamp_value(node: Column, zone: str = WIRE_UTC_OFFSET) -> Column:
     """A timestamp field that must be wire-format text."""
     return _text_timestamp_from(node, F.schema_of_variant(node), zone)
@@ -112,7 +132,8 @@ def parse_payloads(
 
     ``timestamp_rule`` is ``"text"`` for the wire format of the main topic
     (India Standard Time text) or ``"epoch_millis"`` for the feed of newer
-    devices (a JSON integer). Errors are tested in the order ``bad_json``,
+    devices (a JSON integer), or ``"any"`` for both and the text forms of
+    :func:`other_text_timestamp`. Errors are tested in the order ``bad_json``,
     ``missing_field``, ``bad_timestamp``; a row with an error has all eight
     fields NULL. Columns named in ``keep`` pass through. ``zone`` is the time
     zone of text time stamps.
@@ -127,6 +148,10 @@ def parse_payloads(
             return _text_timestamp_from(node, kind, zone)
     elif timestamp_rule == "epoch_millis":
         read_time = _epoch_millis_from
+    elif timestamp_rule == "any":
+        def read_time(node: Column, kind: Column) -> Column:
+            text = F.when(kind == "STRING", F.try_variant_get(node, "$", "string"))
+            return F.coalesce(_epoch_millis_from(node, kind), other_text_timestamp(text))
     else:
         raise ValueError(f"unknown timestamp rule: {timestamp_rule!r}")
     keep = list(keep)
@@ -183,7 +208,9 @@ def _text_from(name: str, node: Column, kind: Column) -> Column:
         F.when(kind == "STRING", F.try_variant_get(node, "$", "string"))
         .when(kind == "VOID", F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-        .otherwise(F.get_json_object(F.regexp_replace(F.col("_json"), _NUMBERS, '$1"$2"'), f"$.{name}"))
+        .otherwise(
+            F.try_variant_get(F.try_parse_json(F.regexp_replace(F.col("_json"), _NUMBERS, '$1"$2"')), f"$.{name}", "string")
+        )
     )
 
 

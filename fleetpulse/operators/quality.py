@@ -143,3 +143,22 @@ def route_type_spellings(totals: DataFrame) -> DataFrame:
     ).select(
         "*", F.sum("vehicle_count").over(alike).alias("normal_count"), F.count(F.lit(1)).over(alike).alias("spellings")
     )
+
+
+def payload_fields(raw: DataFrame) -> DataFrame:
+    """Top-level fields that payloads carry, by JSON type: ``messages`` with them, and the first and last ``seq``.
+
+    ``field`` is the exact name and ``json_type`` the type as sent (``string``,
+    ``number``, ``boolean``, ``null``, ``object`` or ``array``). Messages whose payload
+    is no JSON object, or repeats a field, are left out. Each payload is parsed once,
+    and tasks count fields before anything is exchanged.
+    """
+    guarded = raw.select("seq", "value", wire.guarded_variant(F.col("value")).alias("_g"))
+    payloads = guarded.select("seq", wire.guarded_payload(F.col("_g"), F.col("value")).alias("_v"))
+    fields = payloads.select("seq", F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("field", "_node"))
+    kind = F.regexp_extract(F.schema_of_variant("_node"), "^[A-Z]+", 0)
+    named = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    json_type = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in named.items() for x in pair]), kind), F.lit("number"))
+    return fields.groupBy("field", json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )

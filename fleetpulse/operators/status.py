@@ -2,32 +2,18 @@
 
 Newest means the largest event time, and among equal ones the largest ``seq``. So
 batches may be merged in any order and any number of times.
-
-The table is cut into buckets by vehicle. A merge rewrites only the buckets that
-its vehicles fall into. Each bucket has two sides: a merge writes the older one
-from the newer one, so a job that is stopped half-way leaves every bucket complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from fleetpulse.operators import merging
 from fleetpulse.schema import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, VEHICLE_KEY
-from fleetpulse.session import materialize
-from fleetpulse.sources.tables import exists
 
 # Buckets of a new table: enough for each to fit one task's memory.
 BUCKETS = 64
-STATUS_SCHEMA = T.StructType(
-    [
-        *TELEMETRY_SCHEMA.fields,
-        T.StructField("version", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("side", T.IntegerType()),
-    ]
-)
 
 
 def newest_readings(telemetry: DataFrame) -> DataFrame:
@@ -41,49 +27,14 @@ def newest_readings(telemetry: DataFrame) -> DataFrame:
     return newest.select(*[F.col(f"_newest.{c}").alias(c) for c in TELEMETRY_COLUMNS])
 
 
-def _current(stored: DataFrame) -> dict[int, tuple[int, int]]:
-    """The side and version that hold each bucket's latest rows; one entry per bucket."""
-    sides = stored.groupBy("bucket", "side").agg(F.max("version").alias("version"))
-    latest = sides.groupBy("bucket").agg(F.max(F.struct("version", "side")).alias("latest")).collect()
-    return {row.bucket: (row.latest.side, row.latest.version) for row in latest}
-
-
-def _rows_of(current: dict[int, tuple[int, int]]) -> Column:
-    """Filter on the folders that hold the latest rows of the given buckets."""
-    by_side = [[b for b, (side, _) in current.items() if side == n] for n in (0, 1)]
-    return (F.col("side") == 0) & F.col("bucket").isin(by_side[0]) | (F.col("side") == 1) & F.col("bucket").isin(by_side[1])
-
-
 def merge_readings(telemetry: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Merge readings into the table at ``path``, which is made if it does not exist.
 
     ``buckets`` must stay the same over the life of a table.
     """
-    spark = telemetry.sparkSession
-    bucket = F.pmod(F.xxhash64(VEHICLE_KEY), F.lit(buckets)).cast("int")
-    came = materialize(newest_readings(telemetry).withColumn("bucket", bucket))
-    touched = [row.bucket for row in came.select("bucket").distinct().collect()]
-    merged, current = came.select(*TELEMETRY_COLUMNS), {}
-    if exists(spark, path):
-        stored = spark.read.schema(STATUS_SCHEMA).parquet(path).where(F.col("bucket").isin(touched))
-        current = _current(stored)
-        merged = newest_readings(merged.unionByName(stored.where(_rows_of(current)).select(*TELEMETRY_COLUMNS)))
-    places = [(b, 1 - side, version + 1) for b, (side, version) in current.items()]
-    places += [(b, 0, 1) for b in touched if b not in current]
-    targets = spark.createDataFrame(places, "bucket int, side int, version long")
-    (
-        merged.withColumn("bucket", bucket)
-        .join(F.broadcast(targets), "bucket")
-        .repartition("bucket")
-        .select(*STATUS_SCHEMA.names)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "side")
-        .parquet(path)
-    )
+    merging.merge(telemetry, path, TELEMETRY_SCHEMA, newest_readings, F.pmod(F.xxhash64(VEHICLE_KEY), F.lit(buckets)))
 
 
 def read_status(spark: SparkSession, path: str) -> DataFrame:
     """The newest reading of every vehicle in the table at ``path``."""
-    stored = spark.read.schema(STATUS_SCHEMA).parquet(path)
-    return stored.where(_rows_of(_current(stored))).select(*TELEMETRY_COLUMNS)
+    return merging.read_merged(spark, path, TELEMETRY_SCHEMA)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import counts, vehicles
+from fleetpulse.operators import congestion, counts, vehicles
 from fleetpulse.plans import live
 from fleetpulse.sources import tables
 
@@ -29,3 +29,8 @@ def live_new_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     known = tables.history(spark, data_dir).select("vehicleId").distinct()
     new = live.first_sightings(spark, data_dir).join(known, "vehicleId", "left_anti")
     return counts.total_traffic(new)
+
+
+def route_congestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a route's live traffic moved at less than half of its usual speed in the history."""
+    return congestion.slow_periods(tables.history(spark, data_dir), live.valid_messages(spark, data_dir))

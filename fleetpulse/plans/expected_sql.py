@@ -293,3 +293,53 @@ FROM marked WHERE watermark IS NULL OR window_start + INTERVAL '30 seconds' > wa
 FLEET_STATUS = f"""WITH {_LIVE}, {_HISTORY}
 SELECT * FROM (SELECT {_COLUMNS} FROM history UNION ALL SELECT {_COLUMNS} FROM valid)
 QUALIFY row_number() OVER (PARTITION BY vehicleId ORDER BY "timestamp" DESC NULLS LAST, seq DESC) = 1"""
+PAYLOAD_FIELDS = f"""WITH {_LIVE},
+fields AS (SELECT seq, value, unnest(json_keys(value)) AS field FROM objects WHERE is_obj),
+typed_fields AS (SELECT seq, field, json_type(json_extract(value, '$."' || field || '"')) AS kind FROM fields)
+SELECT field,
+       CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS messages, min(seq) AS first_seq, max(seq) AS last_seq
+FROM typed_fields GROUP BY ALL"""
+ASSIGNMENT_PERIODS = f"""WITH {_LIVE}, {_HISTORY},
+readings AS (
+  SELECT vehicleId, routeId, vehicleType, "timestamp" AS event_ts
+  FROM (SELECT {_COLUMNS} FROM history UNION ALL SELECT {_COLUMNS} FROM valid)
+  WHERE "timestamp" IS NOT NULL AND routeId IS NOT NULL AND vehicleType IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY vehicleId, "timestamp" ORDER BY seq) = 1
+), changes AS (
+  SELECT * FROM readings
+  WINDOW by_time AS (PARTITION BY vehicleId ORDER BY event_ts)
+  QUALIFY (lag(routeId) OVER by_time, lag(vehicleType) OVER by_time) IS DISTINCT FROM (routeId, vehicleType)
+)
+SELECT vehicleId, routeId, vehicleType, event_ts AS valid_from, lead(event_ts) OVER (PARTITION BY vehicleId ORDER BY event_ts) AS valid_to
+FROM changes"""
+SLOW_PERIODS = f"""WITH {_LIVE}, {_HISTORY},
+speeds AS (
+  SELECT live, routeId, time_bucket(INTERVAL '5 minutes', arrival_ts) AS start, speed
+  FROM (SELECT false AS live, {_COLUMNS} FROM history UNION ALL SELECT true, {_COLUMNS} FROM valid)
+  WHERE routeId IS NOT NULL AND isfinite(speed)
+  QUALIFY row_number() OVER (PARTITION BY live, routeId, start, vehicleId ORDER BY seq DESC) = 1
+), usual AS (
+  SELECT routeId, avg(speed) AS usual_speed FROM speeds WHERE NOT live GROUP BY ALL
+), slow AS (
+  SELECT routeId, start, avg(speed) AS speed, usual_speed FROM speeds JOIN usual USING (routeId)
+  WHERE live GROUP BY routeId, start, usual_speed HAVING avg(speed) < usual_speed / 2
+), runs AS (
+  SELECT *, start - INTERVAL '5 minutes' * row_number() OVER (PARTITION BY routeId ORDER BY start) AS run FROM slow
+)
+SELECT routeId, min(start) AS slow_from, max(start) + INTERVAL '5 minutes' AS slow_to, min(speed) AS lowest_speed, usual_speed
+FROM runs GROUP BY routeId, run, usual_speed"""
+NEAR_PLACES = f"""WITH {_LIVE}, {_FIRSTS},
+points(point, plat, plon) AS (VALUES ('south', 41.5, -83.5), ('north', 44.5, -86.5)),
+located AS (
+  SELECT vehicleId, "timestamp", TRY_CAST(latitude AS DOUBLE) AS lat, TRY_CAST(longitude AS DOUBLE) AS lon FROM valid
+  WHERE regexp_full_match(latitude, '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(longitude, '-?[0-9]+(\\.[0-9]+)?')
+), distances AS (
+  SELECT *, 12742 * asin(sqrt(pow(sin(radians(plat - lat) / 2), 2)
+                              + cos(radians(lat)) * cos(radians(plat)) * pow(sin(radians(plon - lon) / 2), 2))) AS km
+  FROM located, points WHERE abs(lat) <= 90 AND abs(lon) <= 180
+)
+SELECT point, vehicleId, firsts.routeId, firsts.vehicleType, min(d."timestamp") AS first_near, max(d."timestamp") AS last_near,
+       min(km) AS nearest_km
+FROM distances d JOIN firsts USING (vehicleId) WHERE km <= 30 GROUP BY ALL"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import counts, landing, register, status, telemetry, vehicles
+from fleetpulse.operators import assignments, counts, landing, redrive, register, status, telemetry, vehicles
 from fleetpulse.schema import TELEMETRY_SCHEMA
 from fleetpulse.session import new_work_dir
 from fleetpulse.sources import tables, topic
@@ -162,3 +162,34 @@ def fleet_status_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     for lo, hi in seq_ranges(raw, UPSERT_BATCHES):
         status.merge_readings(telemetry.valid_telemetry(telemetry.telemetry_parse(in_range(raw, lo, hi))), path)
     return status.read_status(spark, path)
+
+
+def vehicle_assignment_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored history of each vehicle's route and type, built from the backfill and corrected by the live topic."""
+    path = f"{out_dir or new_work_dir(spark, 'assignments')}/assignments"
+    assignments.merge_assignments(tables.history(spark, data_dir), path)
+    raw = tables.messages(spark, data_dir)
+    for lo, hi in seq_ranges(raw, UPSERT_BATCHES):
+        assignments.merge_assignments(telemetry.valid_telemetry(telemetry.telemetry_parse(in_range(raw, lo, hi))), path)
+    return assignments.read_periods(spark, path)
+
+
+def run_redrive(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Mend what can be mended of the quarantine in ``out_dir/messages``; returns the messages gained.
+
+    They are written to ``out_dir/mended``, and what stays unusable beside them.
+    """
+    redrive.write_mended(landing.read_quarantine(spark, f"{out_dir}/messages"), f"{out_dir}/mended")
+    return redrive.read_mended(spark, f"{out_dir}/mended")
+
+
+def all_telemetry(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed telemetry below ``out_dir`` after a redrive: messages that were usable at once, and mended ones."""
+    return landing.read_usable(spark, f"{out_dir}/messages").unionByName(landing.read_usable(spark, f"{out_dir}/mended"))
+
+
+def quarantine_redrive_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the main topic, then work off its quarantine; returns the mended messages."""
+    out_dir = out_dir or new_work_dir(spark, "redrive")
+    run_ingest(tables.messages(spark, data_dir), out_dir)
+    return run_redrive(spark, out_dir)

@@ -163,3 +163,8 @@ def route_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_traffic_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles whose event time fell behind the watermark, and whether event-time windows drop them."""
     return late.late_vehicles(late.with_watermark(first_sightings(spark, data_dir)))
+
+
+def payload_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that payloads carry, with their JSON types, to notice devices whose schema drifts."""
+    return quality.payload_fields(tables.messages(spark, data_dir))

@@ -51,6 +51,9 @@ CASES = {
     "vehicle_register_upsert": (jobs.vehicle_register_upsert, expected_sql.COMBINED_FIRST_RECORDS),
     "total_traffic_upsert": (jobs.total_traffic_upsert, expected_sql.COMBINED_TOTAL_TRAFFIC),
     "fleet_status_upsert": (jobs.fleet_status_upsert, expected_sql.FLEET_STATUS),
+    "payload_schema_report": (live.payload_schema_report, expected_sql.PAYLOAD_FIELDS),
+    "vehicle_assignment_history": (jobs.vehicle_assignment_history, expected_sql.ASSIGNMENT_PERIODS),
+    "route_congestion_job": (combined.route_congestion_job, expected_sql.SLOW_PERIODS),
     "window_traffic_late_report": (live.window_traffic_late_report, expected_sql.WINDOW_TRAFFIC_LATE),
 }
 
