@@ -12,6 +12,7 @@ the first counts.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -62,7 +63,25 @@ NOTICES = {
     "LGPL-2.1-header": _GNU_HEADER.format("Lesser ", "2.1"),
     "LGPL-3.0-header": _GNU_HEADER.format("Lesser ", "3"),
     "AGPL-3.0-header": _GNU_HEADER.format("Affero ", "3"),
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "CC-BY-4.0-name": "Creative Commons Attribution 4.0 International",
+    "CC-BY-NC-4.0-name": "Creative Commons Attribution-NonCommercial 4.0 International",
+    "CC-BY-NC-ND-4.0-name": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International",
+    "CC-BY-NC-SA-4.0-name": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International",
+    "CC-BY-ND-4.0-name": "Creative Commons Attribution-NoDerivatives 4.0 International",
+    "CC-BY-SA-4.0-name": "Creative Commons Attribution-ShareAlike 4.0 International",
+    "MIT-heading": "MIT License Copyright (c)",
+    "MIT-name": "The MIT License (MIT)",
 }
+# License ids of the SPDX list that machine-readable tags name.
+TAGGED_LICENSES = (
+    "0BSD AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-NC-4.0 "
+    "CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1 "
+    "LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later MIT MIT-0 MPL-2.0 Unlicense Zlib"
+).split()
+NOTICES |= {f"{name}-tag": f"SPDX-License-Identifier: {name}" for name in TAGGED_LICENSES}
+# Ids that say enough without a tag.
+NOTICES |= {f"{name}-id": name for name in TAGGED_LICENSES if name.endswith(("-only", "-or-later"))}
 # Full texts, by license.
 NOTICES |= {f"{path.stem}-text": path.read_text("utf-8") for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
 # What tells a license from its relatives, by the start of a notice's name: each phrase must stand unbroken in the passage.
@@ -83,7 +102,13 @@ TELLING = {
     "MIT": ("MIT License",),
     "MIT-permission": ("deal in the software",),
     "MPL-2.0": ("Mozilla Public License", "2.0"),
+    "BSL-1.0": ("Boost Software License", "version 1.0"),
+    "MIT-heading": ("MIT License Copyright",),
+    "MIT-name": ("MIT License MIT",),
 }
+# Names, tags and ids must stand there whole, but for the first and last words of a name.
+TELLING |= {name: (text.removeprefix("Creative Commons ").removesuffix(" International"),) for name, text in NOTICES.items() if name.startswith("CC-") and name.endswith("-name")}
+TELLING |= {name: (text,) for name, text in NOTICES.items() if name.endswith(("-tag", "-id"))}
 LEAST_COVERAGE = 0.8
 # Words foreign to a notice that may stand between two of its words.
 LARGEST_GAP = 5
@@ -158,14 +183,29 @@ def telling_phrases(name: str) -> list[bytes]:
     return [b" %s " % b" ".join(plain_words(phrase)) for phrase in TELLING.get(start, ())]
 
 
+def license_of(name: str) -> str:
+    """The license that the notice ``name`` stands for."""
+    return re.sub("-(header|text|permission|heading|name|tag|id)$", "", name)
+
+
 def notices_in(text: str | None, notices: Mapping[str, Sequence[bytes]]) -> Iterator[tuple[str, float, int]]:
-    """License, coverage and word position of every notice that the text covers well enough."""
+    """Notice, coverage and word position of every notice that the text covers well enough.
+
+    A tag or id that only begins a longer one there is not reported.
+    """
+    found = list(_covered(text, notices))
+    short = {(at, tuple(notices[name])) for name, _, at in found if name.endswith(("-tag", "-id"))}
+    begun = {(at, words[:n]) for at, words in short for n in range(1, len(words))}
+    return (one for one in found if (one[2], tuple(notices[one[0]])) not in begun)
+
+
+def _covered(text: str | None, notices: Mapping[str, Sequence[bytes]]) -> Iterator[tuple[str, float, int]]:
     words = plain_words(text)
     present, joined = set(words), b" %s " % b" ".join(words)
     for license_name, notice in notices.items():
         allowed = (1 - LEAST_COVERAGE) * len(notice)
         telling = telling_phrases(license_name)
-        if len(words) < len(notice) - allowed or len(set(notice) - present) > allowed or any(p not in joined for p in telling):
+        if len(words) < len(notice) - allowed or any(p not in joined for p in telling) or len(set(notice) - present) > allowed:
             continue
         best = max(
             (
@@ -180,13 +220,16 @@ def notices_in(text: str | None, notices: Mapping[str, Sequence[bytes]]) -> Iter
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """One row per document and notice found in it: ``doc_id``, ``license``, ``coverage``, ``first_word``."""
+    """One row per document and notice found in it: ``doc_id``, ``license``, ``coverage``, ``first_word``, ``license_id``.
+
+    ``license`` names the notice (``GPL-3.0-header``) and ``license_id`` what it stands for (``GPL-3.0``).
+    """
     prepared = {name: plain_words(text) for name, text in sorted(notices.items())}
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             for found in notices_in(text, prepared):
-                yield doc_id, *found
+                yield doc_id, *found, license_of(found[0])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_rows(docs.select("doc_id", "text"), run, f"doc_id {kind}, license string, coverage double, first_word long")
+    return map_rows(docs.select("doc_id", "text"), run, f"doc_id {kind}, license string, coverage double, first_word long, license_id string")
