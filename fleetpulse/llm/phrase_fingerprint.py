@@ -31,6 +31,8 @@ from fleetpulse.llm.rows import map_rows
 
 # Smallest phrase hashes that a fingerprint keeps.
 KEPT_HASHES = 64
+# Bytes of a text whose phrases are hashed together.
+SLICE_BYTES = 1 << 20
 
 
 class PhraseParse:
@@ -71,9 +73,22 @@ class PhraseParse:
         return np.unique(hashed)[:KEPT_HASHES].astype(">u4").tobytes().hex()
 
 
-def phrase_hashes(data: bytes, ends: np.ndarray) -> np.ndarray:
+def phrase_hashes(data: bytes, ends: np.ndarray, slice_bytes: int = SLICE_BYTES) -> np.ndarray:
     """32-bit hashes of the pieces of ``data`` between ``ends``, the same for equal pieces anywhere.
 
+    Pieces are hashed in slices of about ``slice_bytes``, which bounds the memory for very long texts.
+    """
+    hashed, at = [np.empty(0, np.uint32)], 0
+    while at < len(ends) - 1:
+        until = max(at + 1, int(np.searchsorted(ends, ends[at] + slice_bytes, "right")) - 1)
+        hashed.append(_hashes(data[ends[at] : ends[until]], ends[at : until + 1] - ends[at]))
+        at = until
+    return np.concatenate(hashed)
+
+
+def _hashes(data: bytes, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the pieces of one slice.
+
     A running sum of bytes times powers of an odd base gives every piece as a
     difference, which the inverse power moves to the front.
     """
