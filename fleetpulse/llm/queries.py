@@ -34,7 +34,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page's url, by rule or by the reputation of its host."""
     pages = _table(spark, data_dir, "pages")
-    return url_reputation.judge_urls(pages, url_reputation.page_outcomes(pages))
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return url_reputation.judge_urls(pages, url_reputation.page_outcomes(pages, docs, labels))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.labels import labelled_sample
 from fleetpulse.llm.tables import stored
 from fleetpulse.operators.vehicles import hot_splits, join_per_vehicle
 
@@ -37,9 +40,9 @@ RULES = (
 # A host is blocked if its rate of good pages is below this, with the given number of standard deviations to spare.
 LEAST_GOOD_RATE = 0.8
 DEVIATIONS = 1.645
-# A page is poor if it has fewer words than this, or more than this share of words that end in repeated marks.
-LEAST_WORDS = 10
-MOST_MARKED = 0.2
+# Labelled documents that page outcomes are learned from, at most: those with the smallest hashed ids.
+SAMPLE_ROWS = 8_000
+HASHED_WORDS = 1 << 14
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -63,21 +66,34 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
-def page_outcomes(pages: DataFrame) -> DataFrame:
-    """``host`` and ``good`` (0 or 1) of every page, labelled by what its text looks like once markup is gone.
+def _word_shares(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``features``: hashed words, and hashed shapes of words, as unit vectors.
 
-    A page without html is poor.
+    A shape has one ``a`` for a run of letters and one ``0`` for a run of digits, and keeps marks.
     """
-    text = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|&amp;", " ")
-    counted = pages.select(
-        host_of(F.col("url")).alias("host"),
-        F.struct(
-            F.regexp_count(text, F.lit(r"\S+")).alias("words"),
-            F.regexp_count(text, F.lit(r"[*%#$!]{2,}(?=\s|$)")).alias("marked"),
-        ).alias("n"),
+    text = F.coalesce("text", F.lit(""))
+    shapes = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), "[0-9]+", "0")
+    tokens = texts.withColumn("_tokens", F.concat(F.split(F.lower(text), r"\s+"), F.split(shapes, r"\s+")))
+    hashed = HashingTF(numFeatures=HASHED_WORDS, inputCol="_tokens", outputCol="_counts").transform(tokens)
+    return Normalizer(inputCol="_counts", outputCol="features").transform(hashed).drop("_tokens", "_counts")
+
+
+def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``host`` and ``good`` (0 or 1) of every page, by a logistic regression learned from labelled documents.
+
+    It learns from the column ``quality`` of at most ``rows`` rows of ``labels`` and reads a
+    page's text without markup. Without labels of both kinds all outcomes are null.
+    """
+    markup = r"(?s)<(script|style)\b.*?</\1>|<[^>]*>|&amp;"
+    texts = pages.select(
+        host_of(F.col("url")).alias("host"), F.trim(F.regexp_replace("html", markup, " ")).alias("text")
     )
-    good = (F.col("n.words") >= LEAST_WORDS) & (F.col("n.marked") <= MOST_MARKED * F.col("n.words"))
-    return counted.select("host", good.cast("int").alias("good"))
+    sample = stored(labelled_sample(docs, labels, "quality", rows))
+    if sample.select("label").distinct().count() < 2:
+        return texts.select("host", F.lit(None).cast("int").alias("good"))
+    learner = LogisticRegression(regParam=1e-4, maxIter=50)
+    model = learner.fit(_word_shares(sample.select("text", F.col("label").cast("double").alias("label"))))
+    return model.transform(_word_shares(texts)).select("host", F.col("prediction").cast("int").alias("good"))
 
 
 def public_suffixes(spark: SparkSession) -> DataFrame:

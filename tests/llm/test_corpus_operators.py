@@ -215,8 +215,50 @@ def test_url_rules_and_reputation(spark):
     found = url_reputation.judge_urls(pages, labelled).orderBy("page_id").collect()
     assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(urls.values())
     odd = spark.createDataFrame([(1, None, None), (2, "http://a.b/", "")], "page_id long, url string, html string")
-    assert url_reputation.judge_urls(odd, url_reputation.page_outcomes(odd)).count() == 2
-    assert url_reputation.judge_urls(odd.limit(0), url_reputation.page_outcomes(odd.limit(0))).count() == 0
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    for labels in ([], [(1, 1)], [(1, 1), (2, 0), (None, 1), (3, None)]):
+        known = spark.createDataFrame(labels, "doc_id long, quality int")
+        assert url_reputation.judge_urls(odd, url_reputation.page_outcomes(odd, docs, known)).count() == 2
+        assert url_reputation.judge_urls(odd.limit(0), url_reputation.page_outcomes(odd.limit(0), docs, known)).count() == 0
+
+
+def test_a_host_whose_pages_read_like_poor_documents_is_blocked(spark):
+    # Made up: good texts are plain sentences, poor ones end words in marks.
+    dice = random.Random(3)
+
+    def text(good):
+        return " ".join("".join(dice.choices("abcdeio", k=dice.randint(2, 7))) + ("" if good else "$$%") for _ in range(30))
+
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    hosts = [f"h{i % 20}.net" for i in range(200)] + ["poor.net"] * 30
+    pages = spark.createDataFrame(
+        [(i, f"http://{h}/{i}", f"<html><b>{text(h != 'poor.net')}</b></html>") for i, h in enumerate(hosts)], "page_id long, url string, html string"
+    )
+    found = url_reputation.judge_urls(pages, url_reputation.page_outcomes(pages, docs, labels)).collect()
+    assert {r.host for r in found if r.verdict == "block"} == {"poor.net"} and len(found) == 230
+
+
+def test_posterior_rates_equal_a_plain_version(spark):
+    counts = {"a.x.com": (9, 10), "b.x.com": (1, 4), "y.com": (5, 5), "z.org": (0, 3), "w.z.org": (2, 2)}
+    rows = [(h, int(i < good)) for h, (good, n) in counts.items() for i in range(n)]
+    found = {r.host: r for r in url_reputation.host_reputation(spark.createDataFrame(rows, "host string, good int")).collect()}
+    good, total = (sum(c[i] for c in counts.values()) for i in (0, 1))
+    mean = (good + 1) / (total + 2)
+    chance = mean * (1 - mean)
+    between = sum(n * (g / n - mean) ** 2 for g, n in counts.values())
+    excess = (between - len(counts) * chance) / (total - len(counts))
+    weight = max(1.0, min(100.0, chance / max(excess, 1e-6) - 1))
+
+    def tally(ending):
+        return [sum(c[i] for h, c in counts.items() if h == ending or h.endswith("." + ending)) for i in (0, 1)]
+
+    for host, own in counts.items():
+        domain, suffix = ".".join(host.split(".")[-2:]), host.split(".")[-1]
+        rate = mean
+        for level, below in ((tally(suffix), tally(domain)), (tally(domain), own), (own, (0, 0))):
+            rate = (level[0] - below[0] + weight * rate) / (level[1] - below[1] + weight)
+        assert abs(found[host].rate - rate) < 1e-9
 
 
 def test_domains_and_suffixes_of_hosts(spark):

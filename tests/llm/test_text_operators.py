@@ -1,9 +1,11 @@
 """Operators that read texts one by one, on texts made up for the test: odd, empty, repeated and long ones."""
 
 import hashlib
+import math
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -153,3 +155,86 @@ def test_related_licenses_are_told_apart():
     for name, text in license_scan.NOTICES.items():
         assert name in found(f"Some words before. {text} And some after."), name
     assert found(license_scan.NOTICES["GPL-3.0-header"]) == {"GPL-3.0-header"}
+
+
+SHORT_NOTICES = {
+    "// SPDX-License-Identifier: MIT\nint main()": {"MIT"},
+    "# SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0-or-later"},
+    "SPDX-License-Identifier: GPL-2.0": {"GPL-2.0"},
+    "The MIT License (MIT)": {"MIT"},
+    "license: GPL-2.0-or-later": {"GPL-2.0-or-later"},
+    "Distributed under the Boost Software License, Version 1.0.": {"BSL-1.0"},
+    "under a Creative Commons Attribution 4.0 International License": {"CC-BY-4.0"},
+    "under a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+    "Our MIT colleagues license nothing; attribution matters, 4.0 or not": set(),
+}
+
+
+def test_tags_and_names_of_licenses(spark):
+    rows = spark.createDataFrame(list(enumerate(SHORT_NOTICES)), "doc_id long, text string")
+    found = {(r.doc_id, r.license_id) for r in license_scan.scan_licenses(rows).collect()}
+    assert found == {(i, name) for i, names in enumerate(SHORT_NOTICES.values()) for name in names}
+
+
+def plain_phrases(data):
+    """Phrases of a text by a plain Lempel-Ziv parse: each is the shortest one not seen before."""
+    seen, phrase = set(), b""
+    for byte in data:
+        phrase += bytes([byte])
+        if phrase not in seen:
+            seen.add(phrase)
+            phrase = b""
+    return seen | ({phrase} if phrase else set())
+
+
+def test_phrases_and_their_hashes_equal_a_plain_parse():
+    dice = random.Random(2)
+    for size in (0, 1, 2, 50, 3000):
+        data = bytes(dice.choices(b"abc", k=size))
+        parse = phrase_fingerprint.PhraseParse()
+        parse.extend(data, 0)
+        ends = np.array(parse.ends)
+        pieces = [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        assert set(pieces) | {data[ends[-1] :]} - {b""} == plain_phrases(data)
+        hashes = phrase_fingerprint.phrase_hashes(data, ends)
+        assert len(set(hashes.tolist())) == len(pieces)
+        for slice_bytes in (1, 7, 100):
+            assert np.array_equal(phrase_fingerprint.phrase_hashes(data, ends, slice_bytes), hashes)
+
+
+def test_alignment_of_distinct_words_is_the_longest_common_order():
+    dice = random.Random(4)
+    for _ in range(300):
+        left, right = (dice.sample(range(14), dice.randint(0, 12)) for _ in range(2))
+        longest = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        for i, a in enumerate(left):
+            for j, b in enumerate(right):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        words = [[b"%d" % x for x in side] for side in (left, right)]
+        assert license_scan.aligned_words(*words) == longest[-1][-1]
+
+
+def test_updates_equal_plain_follow_the_regularised_leader():
+    dice = random.Random(6)
+    model = quality_classifier.FtrlRegression()
+    z, n = {}, {}
+    bias = quality_classifier.BUCKETS
+
+    def weight(i):
+        at = z.get(i, 0.0)
+        if abs(at) <= model.l1:
+            return 0.0
+        return -(at - math.copysign(model.l1, at)) / ((model.beta + math.sqrt(n[i])) / model.alpha + model.l2)
+
+    for _ in range(100):
+        row = {i: dice.random() for i in dice.sample(range(12), 4)}
+        label = int(3 in row)
+        model.update(np.array(list(row)), np.array(list(row.values())), label)
+        row[bias] = 1.0
+        weights = {i: weight(i) for i in row}
+        error = 1 / (1 + math.exp(-sum(weights[i] * x for i, x in row.items()))) - label
+        for i, x in row.items():
+            before, gradient = n.get(i, 0.0), error * x
+            n[i] = before + gradient**2
+            z[i] = z.get(i, 0.0) + gradient - (math.sqrt(n[i]) - math.sqrt(before)) / model.alpha * weights[i]
+    assert np.allclose([model.weights()[i] for i in (*range(12), bias)], [weight(i) if i in z else 0.0 for i in (*range(12), bias)])
