@@ -238,3 +238,40 @@ def test_updates_equal_plain_follow_the_regularised_leader():
             n[i] = before + gradient**2
             z[i] = z.get(i, 0.0) + gradient - (math.sqrt(n[i]) - math.sqrt(before)) / model.alpha * weights[i]
     assert np.allclose([model.weights()[i] for i in (*range(12), bias)], [weight(i) if i in z else 0.0 for i in (*range(12), bias)])
+
+
+def test_each_condition_of_a_rule_has_the_highest_gain():
+    draw = np.random.default_rng(5)
+    data = {"a": draw.random(40).round(2), "b": draw.random(40).round(2)}
+    names = list(data)
+    poor = (data["a"] > 0.5) & (data["b"] < 0.6)
+    rows = list(zip(data["a"].tolist(), data["b"].tolist(), poor.tolist(), strict=True))
+
+    def fits(row, ratio, above, cut):
+        value = row[names.index(ratio)]
+        return value >= cut if above else value <= cut
+
+    def gain(*condition):
+        kept = [r for r in rows if fits(r, *condition)]
+        hits = sum(r[-1] for r in kept)
+        return hits * (math.log2(hits / len(kept)) - math.log2(sum(r[-1] for r in rows) / len(rows))) if hits else 0.0
+
+    rule = decision_list._grow(data, poor)
+    assert len(rule) >= 2
+    for condition in rule:
+        best = max(gain(name, above, row[i]) for i, name in enumerate(names) for above in (True, False) for row in rows)
+        assert gain(*condition) == pytest.approx(best)
+        rows = [r for r in rows if fits(r, *condition)]
+    assert rows and all(r[-1] for r in rows)
+
+
+def test_planted_rules_are_found_and_hold_on_other_rows():
+    def table(seed):
+        draw = np.random.default_rng(seed)
+        data = {name: draw.random(3000) for name in "abc"}
+        return data, (data["a"] > 0.8) & (data["b"] < 0.4) | (data["c"] > 0.9)
+
+    rules = decision_list.learn_rules(*table(1))
+    data, poor = table(2)
+    found = np.any([decision_list._covered(rule, data, len(poor)) for rule in rules], axis=0)
+    assert found[poor].mean() >= 0.9 and found[~poor].mean() <= 0.01
