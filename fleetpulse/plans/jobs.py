@@ -8,6 +8,8 @@ has a short lineage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,18 +76,21 @@ def run_publish_job(spark: SparkSession, records: DataFrame, out_dir: str, parts
     """Publish typed telemetry to the message folder ``out_dir/topic`` in ``seq`` order.
 
     The records are cut into consecutive ``seq`` ranges, and each range is
-    sorted and written by many tasks. The cuts are kept below ``out_dir``. A run
-    after a stop skips each range whose messages are all there, and writes any
-    other one anew, so no message is missing or published twice.
+    sorted and written by many tasks, out of readers' sight, and moved to the
+    topic as a whole. The cuts are kept below ``out_dir``. A run after a stop goes
+    on with the first range that is not on the topic, so no message is missing,
+    and no reader sees one twice. Moving takes one step on HDFS and local disks;
+    on an object store, publish as a stream instead.
     """
     if not tables.exists(spark, f"{out_dir}/cuts"):
         cuts = [(n, lo, hi) for n, (lo, hi) in enumerate(seq_ranges(records, parts))]
         spark.createDataFrame(cuts, "part int, lo long, hi long").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/cuts")
     for part, lo, hi in spark.read.parquet(f"{out_dir}/cuts").orderBy("part").collect():
-        chunk, part_dir = in_range(records, lo, hi), f"{out_dir}/topic/part={part:05d}"
-        if tables.exists(spark, part_dir) and spark.read.parquet(part_dir).count() == chunk.count():
-            continue
-        topic.telemetry_publish(chunk.orderBy("seq"), part_dir, mode="overwrite")
+        part_dir = f"{out_dir}/topic/part={part:05d}"
+        if not tables.exists(spark, part_dir):
+            staged = f"{out_dir}/staged/{uuid.uuid4().hex}"
+            topic.telemetry_publish(in_range(records, lo, hi).orderBy("seq"), staged)
+            tables.move(spark, staged, part_dir)
     return topic.telemetry_source(spark, f"{out_dir}/topic")
 
 

@@ -36,6 +36,15 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a written table to ``target``, where nothing may be yet, so that readers find all of it or nothing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(target).getParent())
+    if files.exists(path(target)) or not files.rename(path(source), path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     """Round-robin ``df`` over ``min_partitions`` tasks when the scan yields fewer.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.activity import active_traffic, vehicle_trips
 from fleetpulse.operators.quality import route_type_spellings
 from fleetpulse.plans.jobs import run_publish_job
-from fleetpulse.sources import topic
+from fleetpulse.sources import tables, topic
 from fleetpulse.schema import TELEMETRY_SCHEMA
 
 START = datetime(2024, 3, 4, 0, 0)
@@ -72,3 +72,31 @@ def test_a_stop_after_a_written_part_publishes_nothing_again(spark, scratch, sto
     run_publish_job(spark, stored, f"{scratch}/out")
     after = {r.f for r in topic.telemetry_source(spark, f"{scratch}/out/topic").select(F.input_file_name().alias("f")).collect()}
     assert after == before
+
+
+def test_a_stop_before_a_part_is_on_the_topic_shows_none_of_it(spark, scratch, stored, monkeypatch):
+    moved, move = [], tables.move
+
+    def stop_at_the_second(spark, source, target):
+        if moved:
+            raise KeyboardInterrupt
+        moved.append(target)
+        move(spark, source, target)
+
+    monkeypatch.setattr(tables, "move", stop_at_the_second)
+    with pytest.raises(KeyboardInterrupt):
+        run_publish_job(spark, stored, f"{scratch}/out")
+    monkeypatch.undo()
+    seen = {(r.seq, r.f) for r in topic.telemetry_source(spark, f"{scratch}/out/topic").select("seq", F.input_file_name().alias("f")).collect()}
+    assert 0 < len(seen) < 60
+    published = run_publish_job(spark, stored, f"{scratch}/out").select("seq", F.input_file_name().alias("f")).collect()
+    assert sorted(r.seq for r in published) == list(range(60))
+    assert seen <= {(r.seq, r.f) for r in published}
+
+
+def test_a_table_is_not_moved_onto_another(spark, scratch):
+    for name in ("a", "b"):
+        spark.range(1).write.parquet(f"{scratch}/{name}")
+    with pytest.raises(OSError):
+        tables.move(spark, f"{scratch}/a", f"{scratch}/b")
+    assert spark.read.parquet(f"{scratch}/a").count() == spark.read.parquet(f"{scratch}/b").count() == 1
