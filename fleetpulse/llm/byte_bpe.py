@@ -31,9 +31,9 @@ from fleetpulse.llm.rows import map_rows
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-# Characters of text that are encoded together, and the token ids that a worker remembers before it starts anew.
-TOGETHER_CHARS = 16_000_000
-REMEMBERED_IDS = 8_000_000
+# Characters of text that are encoded together, and the token ids that a worker remembers before it forgets rare words.
+TOGETHER_CHARS = 4_000_000
+REMEMBERED_IDS = 2_000_000
 # Bytes from which on a pre-token has a queue of its own.
 LONG_BYTES = 100
 SPACE_AFTER_SPACE = regex.compile(r"\s ").search
@@ -143,11 +143,18 @@ class ByteBpe:
         } | {(none + 1) ** 2: none}
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[key] for key in self.pair_keys.tolist()], np.int32)
-        self._forget()
-
-    def _forget(self) -> None:
+        # Numbers of the parts known, their ids, and how often each was looked up.
         self.numbers = Numbers()
         self.known = Runs(np.zeros(0, np.int32), np.zeros(0, np.int64))
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        """Keep the quarter of the known parts that was looked up most since the last time."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 4])
+        parts = list(self.numbers)
+        self.numbers = Numbers((parts[at], number) for number, at in enumerate(kept.tolist()))
+        self.known = self.known.regrouped(kept, np.ones(len(kept), np.int64))
+        self.uses = np.zeros(len(kept), np.int64)
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The token ids of whole texts.
@@ -158,7 +165,7 @@ class ByteBpe:
         their space; the first part has none, and is known by a tuple.
         """
         if len(self.known.values) > REMEMBERED_IDS:
-            self._forget()
+            self._forget_rare()
         number = self.numbers.__getitem__
         parts, sizes = array("q"), []
         for text in texts:
@@ -173,7 +180,11 @@ class ByteBpe:
                 parts.extend(map(number, rest))
             sizes.append(len(parts) - before)
         self._learn(list(islice(self.numbers, len(self.known.lengths), None)))
-        found = self.known.regrouped(np.frombuffer(parts, np.int64), np.array(sizes, np.int64))
+        looked_up = np.frombuffer(parts, np.int64)
+        uses = np.bincount(looked_up, minlength=len(self.numbers))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        found = self.known.regrouped(looked_up, np.array(sizes, np.int64))
         return np.split(found.values, found.starts[1:])[: len(sizes)]
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -57,6 +58,38 @@ def test_words_merged_together_get_the_ids_of_the_library():
         assert [coder.decode(ids).decode() for ids in found] == some
 
 
+def test_words_in_use_stay_known_when_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_IDS", 2000)
+    ranks = byte_bpe.read_ranks()
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = byte_bpe.ByteBpe(ranks)
+    for i in range(20):
+        # Made up: two words that all texts share, and numbers that come once.
+        texts = [f"the common words {i * 100 + j}x" for j in range(100)]
+        assert [ids.tolist() for ids in coder.encode(texts)] == [library.encode_ordinary(text) for text in texts]
+        if len(coder.known.values) > byte_bpe.REMEMBERED_IDS:
+            coder.encode([])
+            assert {"common", "words"} <= set(coder.numbers)
+            assert len(coder.known.values) <= byte_bpe.REMEMBERED_IDS / 2
+            break
+    else:
+        pytest.fail("nothing was forgotten")
+    assert coder.encode(["the common words"])[0].tolist() == library.encode_ordinary("the common words")
+
+
+def test_memory_for_encoding_does_not_grow_with_the_number_of_texts():
+    coder = byte_bpe.ByteBpe(byte_bpe.read_ranks())
+    text = "internationalisation " * 1000
+    tracemalloc.start()
+    try:
+        for held in byte_bpe._together((text,) for _ in range(800)):
+            coder.encode(text for text, in held)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20e6
+
+
 def test_piece_counts_equal_the_library(docs, empty):
     pieces = piece_counts.read_pieces()
     entries = [("<unk>", -1.0), *[(f"<0x{i:02X}>", -1.0) for i in range(256)], *pieces.items()]
